@@ -15,6 +15,7 @@ column metadata, without a pass over the data) and a vector assembler.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -130,10 +131,12 @@ class Encoder:
             tagged[index_column(f)] = F.col(index_column(f)).cast("double").alias(index_column(f), metadata=meta)
         return indexed.withColumns(tagged)
 
-    def assembler(self, indexed: DataFrame) -> PipelineModel:
+    def assembler(self) -> PipelineModel:
         """One-hot encoder (no level dropped) and assembler, fitted from metadata only."""
         if self._assembler is None:
-            sample = self._with_index_metadata(indexed.select(*[index_column(f) for f in self.features]))
+            spark = self.vocabulary.sparkSession
+            empty = spark.createDataFrame([], ", ".join(f"`{index_column(f)}` int" for f in self.features))
+            sample = self._with_index_metadata(empty)
             onehot = OneHotEncoder(
                 inputCols=[index_column(f) for f in self.features],
                 outputCols=[vector_column(f) for f in self.features],
@@ -146,9 +149,30 @@ class Encoder:
     def vectors(self, df: DataFrame, cleaned: bool = False) -> DataFrame:
         """Add the sparse ``features`` vector; temporary index and vector columns are dropped."""
         indexed = self._with_index_metadata(self.index(df, cleaned))
-        out = self.assembler(indexed).transform(indexed)
+        out = self.assembler().transform(indexed)
         return out.drop(*[index_column(f) for f in self.features], *[vector_column(f) for f in self.features])
 
     def use_assembler(self, model: PipelineModel) -> "Encoder":
         self._assembler = model
         return self
+
+    # Persistence --------------------------------------------------------------
+    def save(self, path: str) -> str:
+        """Write vocabulary, settings and assembler under ``path``, replacing earlier ones."""
+        spark = self.vocabulary.sparkSession
+        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        settings = {"features": list(self.features), "options": self.options.as_dict(),
+                    "broadcast_limit": self.broadcast_limit}
+        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.mode("overwrite").text(
+            f"{path}/settings")
+        self.assembler().write().overwrite().save(f"{path}/assembler")
+        return path
+
+    @classmethod
+    def load(cls, spark, path: str) -> "Encoder":
+        settings = json.loads(spark.read.text(f"{path}/settings").first().value)
+        encoder = cls.from_vocabulary(
+            spark.read.parquet(f"{path}/vocabulary"), tuple(settings["features"]),
+            CleaningOptions(**settings["options"]), settings["broadcast_limit"],
+        )
+        return encoder.use_assembler(PipelineModel.load(f"{path}/assembler"))

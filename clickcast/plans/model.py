@@ -126,7 +126,7 @@ class ClickBundle:
         return self.encoder.options
 
     def pipeline(self) -> PipelineModel:
-        stages = list(self.encoder._assembler.stages) + [self.classifier]
+        stages = list(self.encoder.assembler().stages) + [self.classifier]
         return PipelineModel(stages=stages)
 
     def predict(self, df: DataFrame) -> DataFrame:
