@@ -13,12 +13,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MG_CAPACITY = 4000
 
 

@@ -33,6 +33,7 @@ from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions
 from clickcast.operators.encoding import BROADCAST_LIMIT, Encoder
 from clickcast.operators.weights import class_counts, with_class_weights
 from clickcast.session import path_exists
+from clickcast.sources.csv_export import flatten_nested
 from clickcast.sources.schema import FEATURE_FIELDS, REQUEST_FIELDS, drop_label, require_columns
 
 LABEL_VALUE = "label_value"
@@ -90,11 +91,12 @@ class TrainingSet:
 
 def training_set(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptions = DEFAULT_OPTIONS,
                  broadcast_limit: int = BROADCAST_LIMIT, min_count: int | None = None,
-                 max_categories: int | None = None) -> TrainingSet:
+                 max_categories: int | None = None, keep: tuple[str, ...] = ()) -> TrainingSet:
     """Fit vocabularies on rows with a label, encode them and weight the classes.
 
     Fails clearly when a request field is missing, or when the labelled rows
     are empty or hold a single class. Null labels are excluded and counted.
+    ``keep`` names extra input columns (such as a request id) to carry along.
     """
     require_columns(raw, REQUEST_FIELDS)
     counts = class_counts(raw).first().asDict()
@@ -104,11 +106,13 @@ def training_set(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptio
             f"{counts['positives']} positive and {counts['negatives']} negative rows "
             f"({counts['null_labels']} rows with null label excluded)"
         )
-    labelled = raw.where(F.col("label").isNotNull()).select(*[F.col(f"`{c}`") for c in REQUEST_FIELDS])
+    labelled = raw.where(F.col("label").isNotNull()).select(
+        *[F.col(f"`{c}`") for c in (*keep, *REQUEST_FIELDS)]
+    )
     encoder = Encoder.fit(labelled, features, options, min_count=min_count, max_categories=max_categories,
                           broadcast_limit=broadcast_limit)
     encoded = encoder.vectors(labelled).withColumn(LABEL_VALUE, rules.label_to_double(F.col("label")))
-    weighted = with_class_weights(encoded.select("features", LABEL_VALUE), LABEL_VALUE, WEIGHT)
+    weighted = with_class_weights(encoded.select(*keep, "features", LABEL_VALUE), LABEL_VALUE, WEIGHT)
     rows = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingSet(encoder, rows, counts)
 
@@ -211,20 +215,6 @@ def quick_bundle(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptio
     return bundle
 
 
-def flatten_for_output(df: DataFrame) -> list:
-    """Raw columns for output: ``size`` as its 'WxH' token, other nested columns as JSON text."""
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.name == "size":
-            cols.append(rules.size_token(c).alias(field.name))
-        elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            cols.append(F.to_json(c).alias(field.name))
-        else:
-            cols.append(c)
-    return cols
-
-
 def score_requests(bundle: ClickBundle, raw: DataFrame) -> DataFrame:
     """Label (true when the click probability exceeds 0.5), then the raw columns without label.
 
@@ -234,6 +224,7 @@ def score_requests(bundle: ClickBundle, raw: DataFrame) -> DataFrame:
     scoring = drop_label(raw)
     require_columns(scoring, bundle.encoder.features)
     predicted = bundle.predict(scoring)
-    return predicted.select(
-        rules.prediction_to_boolean(F.col("prediction")).alias("Label"), *flatten_for_output(scoring)
+    flagged = predicted.select(
+        rules.prediction_to_boolean(F.col("prediction")).alias("Label"), *[F.col(f"`{c}`") for c in scoring.columns]
     )
+    return flatten_nested(flagged)
