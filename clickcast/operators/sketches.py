@@ -5,10 +5,13 @@
   group is small (the sketch holds the hashed values themselves) and keeps a
   relative standard error of about 0.8 % at ``lg_k=14``.
 * Frequent devices: a Misra-Gries summary per partition with ``capacity``
-  counters, merged by summing. Each merged count undercounts its device by at
-  most ``rows / (capacity + 1)``; reported estimates are shifted by half that
-  bound, so every estimate is within ``rows / (2 * (capacity + 1))`` of the
-  exact count. The merged table holds at most partitions x capacity rows.
+  counters, merged by summing. Each partition also reports how much it
+  subtracted from its counters; a merged count undercounts its device by at
+  most the total ``slack`` of all partitions, which never exceeds
+  ``rows / (capacity + 1)``. Estimates are shifted by half the slack, so each
+  is within ``slack / 2`` (plus rounding) of the exact count, and exact when
+  no partition had to drop counters. The merged table holds at most
+  partitions x capacity rows.
 """
 
 from __future__ import annotations
@@ -39,28 +42,36 @@ def approx_distinct_by(df: DataFrame, group: str, value: str, lg_k: int = 14) ->
 def _misra_gries(capacity: int, column: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
-        seen = 0
+        slack = 0
         for batch in batches:
             values = batch[column].dropna()
-            seen += len(batch)
             if values.empty:
                 continue
             counts = counts.add(values.value_counts(), fill_value=0)
             if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        yield pd.DataFrame({column: counts.index.astype("object"), "count": counts.values.astype("int64")})
+                counts, cut = _reduce(counts, capacity)
+                slack += cut
+        counts, cut = _reduce(counts, capacity)
+        slack += cut
+        # The partition's slack travels as the count of a null value.
+        yield pd.DataFrame({
+            column: list(counts.index.astype("object")) + [None],
+            "count": list(counts.values.astype("int64")) + [int(slack)],
+        })
 
     return summarize
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, all lowered by the (capacity + 1)-th largest count."""
+def _reduce(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
+    """Keep at most ``capacity`` counters, all lowered by the (capacity + 1)-th largest count.
+
+    Returns the counters and the amount subtracted from each (the slack).
+    """
     if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
+        return counts, 0
+    cut = int(counts.nlargest(capacity + 1).iloc[-1])
     lowered = counts - cut
-    return lowered[lowered > 0]
+    return lowered[lowered > 0], cut
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float = 0.001, max_share: float = 0.0005,
@@ -73,11 +84,12 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.001, max_sh
     total.
     """
     total = df.count()
-    bound = total / (capacity + 1)
     summaries = df.select(column).mapInPandas(
         _misra_gries(capacity, column), f"`{column}` string, count long"
     )
     merged = summaries.groupBy(column).agg(F.sum("count").alias("_low"))
-    estimate = F.round(F.col("_low") + F.lit(bound / 2.0)).cast("bigint")
+    slack = merged.where(F.col(column).isNull()).agg(F.coalesce(F.sum("_low"), F.lit(0)).alias("s")).scalar()
+    estimate = F.round(F.col("_low") + slack / 2.0).cast("bigint")
     threshold = total * (min_share + max_share) / 2.0
-    return merged.select(F.col(column), estimate.alias("rows")).where(F.col("rows") >= F.lit(threshold))
+    return merged.where(F.col(column).isNotNull()).select(F.col(column), estimate.alias("rows")).where(
+        F.col("rows") >= F.lit(threshold))
