@@ -11,6 +11,7 @@ from clickcast.operators.dedupe import first_arrivals
 from clickcast.operators.encoding import Encoder
 from clickcast.operators.evaluation import binned_field_auc, field_auc as exact_field_auc
 from clickcast.plans import reference_sql as R
+from clickcast.plans.rules import DEDUPE_REQUESTS_SQL
 from clickcast.sources.tables import AD_REQUESTS, SCORE_REQUESTS, read_table
 
 
@@ -48,9 +49,7 @@ def daily_requests_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_REQUESTS_BY_PUBLISHER_SQL = f"""
-    WITH first AS (
-      SELECT * FROM ad_requests
-      QUALIFY row_number() OVER (PARTITION BY impression_id ORDER BY received_at) = 1)
+    WITH first AS ({DEDUPE_REQUESTS_SQL})
     SELECT {R.day_sql('"timestamp"')} AS day, publisher, count(*) AS requests, count(label) AS labelled,
            count(*) FILTER (WHERE label) AS clicks
     FROM first GROUP BY 1, 2"""

@@ -240,3 +240,23 @@ def save_and_reload_model(spark: SparkSession, folder: str, path: str | None = N
         "impression_id", F.col("_before").alias("probability"), "probability_reloaded",
         (F.col("_before") == F.col("probability_reloaded")).alias("same"),
     )
+
+
+def calibration_report(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Observed click rate against mean predicted probability per 1/``bins`` of the probability range.
+
+    Uses the id-based hold-out: a default fit on the train side scores the
+    validation side. Bins have fixed widths, so rows are grouped with a
+    partial aggregation and no sort.
+    """
+    predicted = holdout_predictions(spark, folder)
+    bucket = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    per_bin = predicted.groupBy(bucket.alias("_bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("click_rate"),
+    )
+    return per_bin.select(
+        (F.col("_bin") / F.lit(bins)).alias("low"), ((F.col("_bin") + 1) / F.lit(bins)).alias("high"),
+        "rows", "mean_probability", "click_rate",
+    )

@@ -56,8 +56,12 @@ def test_scoring_keeps_rows_and_ignores_partitioning(spark, bundle):
 
 
 def test_scoring_plan_has_no_exchange_for_small_vocabularies(spark, bundle):
+    path = work_folder(spark, "plan-bundle")
+    bundle.save(path)
+    loaded = ClickBundle.load(spark, path)
     score = read_table(spark, folder("sf0.01"), "score_requests")
-    plan = score_requests(bundle, score)._jdf.queryExecution().executedPlan().toString()
+    plan = score_requests(loaded, score)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
@@ -131,3 +135,13 @@ def test_holdout_confusion_laws(spark):
     counts = training.confusion_matrix(spark, folder("sf0.01")).first()
     assert counts.tp + counts.fn == counts.positives
     assert counts.fp + counts.tn == counts.negatives
+
+
+def test_calibration_bins_cover_the_holdout(spark):
+    report = training.calibration_report(spark, folder("sf0.01")).collect()
+    ads = read_table(spark, folder("sf0.01"), "ad_requests").where(F.col("label").isNotNull())
+    from clickcast.operators.split import holdout_side
+
+    validation = ads.where(holdout_side("impression_id") == "validation").count()
+    assert sum(r.rows for r in report) == validation
+    assert all(r.low <= r.mean_probability <= r.high for r in report)
