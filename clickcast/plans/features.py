@@ -11,7 +11,6 @@ from clickcast.functions import rules
 from clickcast.operators.encoding import Encoder, index_column
 from clickcast.operators.vocabulary import fit_vocabulary as fit_vocabulary_table
 from clickcast.plans import reference_sql as R
-from clickcast.plans.model import ClickBundle
 from clickcast.session import work_folder
 from clickcast.sources.schema import FEATURE_FIELDS
 from clickcast.sources.tables import AD_REQUESTS, SCORE_REQUESTS, read_table
@@ -52,9 +51,10 @@ CAPPED_VOCABULARY_SQL = f"""
     WHERE idx < 1000"""
 
 
-def encoded_sql(table: str, columns: list[str]) -> str:
-    """Reference SQL: each row of ``table`` with its per-feature index ``i_<feature>``
-    and slot ``s_<feature>`` under the ad_requests vocabularies, selecting ``columns``."""
+def encoded_cte(table: str) -> str:
+    """Reference SQL prefix: ``WITH ... encoded AS (...)``, where ``encoded`` is each row of
+    ``table`` with its per-feature index ``i_<feature>`` and slot ``s_<feature>`` under the
+    ad_requests vocabularies, and ``full_width`` the vector width."""
     joins, derived = [], []
     for i, (f, expr) in enumerate(R.FEATURE_SQL.items()):
         joins.append(f"LEFT JOIN vocab v{i} ON v{i}.feature = '{f}' AND v{i}.value = {expr}")
@@ -67,8 +67,12 @@ def encoded_sql(table: str, columns: list[str]) -> str:
         encoded AS (
           SELECT {table}.*, {', '.join(derived)},
                  (SELECT CAST(max("offset" + width) AS INTEGER) FROM layout) AS full_width
-          FROM {table} {' '.join(joins)})
-        SELECT {', '.join(columns)} FROM encoded"""
+          FROM {table} {' '.join(joins)})"""
+
+
+def encoded_sql(table: str, columns: list[str]) -> str:
+    """Reference SQL selecting ``columns`` from the encoded rows of ``table``."""
+    return f"{encoded_cte(table)}\n        SELECT {', '.join(columns)} FROM encoded"
 
 
 _SLOTS = "[" + ", ".join(f'"s_{f}"' for f in R.FEATURE_SQL) + "] AS slots"
@@ -100,12 +104,12 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     return indexed.select("impression_id", F.inline(per_feature))
 
 
-ONE_HOT_SQL = " UNION ALL ".join(
-    f"""SELECT impression_id, '{f}' AS feature,
+ONE_HOT_SQL = encoded_cte("ad_requests") + " UNION ALL ".join(
+    f"""
+        SELECT impression_id, '{f}' AS feature,
                CAST((SELECT width FROM layout WHERE feature = '{f}') AS INTEGER) AS width, "i_{f}" AS hot
         FROM encoded""" for f in R.FEATURE_SQL
 )
-ONE_HOT_SQL = encoded_sql("ad_requests", ["*"]).replace("SELECT * FROM encoded", ONE_HOT_SQL)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,12 +175,9 @@ def save_and_reload_encoders(spark: SparkSession, folder: str, path: str | None
     if verify:
         before = encoder.slots(read_table(spark, folder, SCORE_REQUESTS)).select("impression_id", "slots")
         if before.exceptAll(after).limit(1).count() or after.exceptAll(before).limit(1).count():
-            raise AssertionError("reloaded encoders encode scoring requests differently")
+            raise RuntimeError("reloaded encoders encode scoring requests differently")
     return after
 
 
 SAVE_AND_RELOAD_ENCODERS_SQL = encoded_sql("score_requests", ["impression_id", _SLOTS])
 
-
-def bundle_slots(bundle: ClickBundle, df: DataFrame) -> DataFrame:
-    return _vector_slots(bundle.encoder.vectors(df), bundle.encoder)

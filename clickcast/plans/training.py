@@ -144,14 +144,17 @@ def tune_model(spark: SparkSession, folder: str, grid: dict | None = None, paral
 
 
 def train_bundle(raw: DataFrame, path: str, grid: dict = FULL_GRID, train_ratio: float = 0.8, seed: int = 42,
-                 parallelism: int = 4) -> ClickBundle:
+                 parallelism: int = 4, min_count: int | None = None,
+                 max_categories: int | None = None) -> ClickBundle:
     """The full training job: clean, encode, weight, tune on a random split, save the bundle.
 
     Rows with a null label are excluded (and counted in ``training_set``); the
     vocabularies and weights use all kept rows, before the split.
+    ``min_count`` and ``max_categories`` bound each vocabulary (and so the
+    model's width) for very wide fields; rarer values share the extra slot.
     """
     require_columns(raw, REQUEST_FIELDS)
-    train = training_set(raw)
+    train = training_set(raw, min_count=min_count, max_categories=max_categories)
     try:
         bundle = tune_random_split(train, grid, train_ratio, seed, parallelism)
         bundle.save(path)
@@ -161,8 +164,13 @@ def train_bundle(raw: DataFrame, path: str, grid: dict = FULL_GRID, train_ratio:
 
 
 def train_click_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Train and save a bundle from the labelled log; return one row per tuning candidate."""
-    target = path or work_folder(spark, "bundle")
+    """Train and save a bundle from the labelled log; return one row per tuning candidate.
+
+    Without ``path`` the bundle goes to the folder that scoring jobs over the
+    same table look in (see :func:`trained_bundle`); a new training run
+    replaces its completion marker only once the new bundle is complete.
+    """
+    target = path or shared_bundle_path(spark, folder)
     train_bundle(_ads(spark, folder), target)
     return spark.read.parquet(f"{target}/tuning").drop("run")
 
@@ -180,6 +188,13 @@ def table_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+def shared_bundle_path(spark: SparkSession, folder: str) -> str:
+    """Where the training job keeps the bundle of ``folder``'s labelled log: under the
+    checkpoint root, keyed by the table's file signature, so a changed table gets a new bundle."""
+    table = f"{folder.rstrip('/')}/{AD_REQUESTS}.parquet"
+    return f"{checkpoint_root(spark)}/clickcast-bundles/{table_signature(spark, table)}"
+
+
 def trained_bundle(spark: SparkSession, folder: str, path: str | None = None) -> ClickBundle:
     """The bundle the training job makes from ``folder``'s labelled log, trained once.
 
@@ -187,8 +202,7 @@ def trained_bundle(spark: SparkSession, folder: str, path: str | None = None) ->
     input table's file signature; a complete bundle there is reused, an
     incomplete one is replaced.
     """
-    table = f"{folder.rstrip('/')}/{AD_REQUESTS}.parquet"
-    target = path or f"{checkpoint_root(spark)}/clickcast-bundles/{table_signature(spark, table)}"
+    target = path or shared_bundle_path(spark, folder)
     if not is_complete(spark, target):
         train_bundle(read_table(spark, folder, AD_REQUESTS), target)
     return ClickBundle.load(spark, target)

@@ -12,3 +12,4 @@ REQUEST_LINES = "request_lines"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder`` (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from datetime import timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,47 @@ def test_ingest_job_counts_every_line(spark):
     requests = landed.ingest_request_lines(spark, data, out)
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert requests.count() + quarantine.count() == read_table(spark, data, "request_lines").count()
+
+
+def test_attach_predictions_matches_reference(spark):
+    import duckdb
+
+    data = folder("odd")
+    got = Counter()
+    for r in scoring.attach_predictions(spark, data).collect():
+        values = r.asDict()
+        values["geo"] = None if values["geo"] is None else tuple(sorted(json.loads(values["geo"]).items()))
+        values["received_at"] = values["received_at"].isoformat()
+        got[tuple(values.values())] += 1
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW score_requests AS SELECT * FROM read_parquet('{data}/score_requests.parquet')")
+    want = Counter()
+    for row in con.execute(scoring.ATTACH_PREDICTIONS_SQL).fetchall():
+        row = list(row)
+        row[2] = row[2].astimezone(timezone.utc).replace(tzinfo=None).isoformat()
+        geo = row[-1]
+        row[-1] = None if geo is None else tuple(sorted((k, v) for k, v in geo.items() if v is not None))
+        want[tuple(row)] += 1
+    assert got == want
+
+
+def test_json_scan_with_declared_and_inferred_schema(spark):
+    from clickcast.sources.json_lines import read_request_json
+
+    out = work_folder(spark, "json-scan")
+    # Made-up request lines: numeric and text forms, an extra column and one malformed line.
+    lines = [
+        '{"network":"208-01","appOrSite":"app","timestamp":1500000000,"size":[320,480],"label":true,"os":"android",'
+        '"publisher":"p1","user":"u1","interests":"IAB1-2","type":"banner"}',
+        '{"network":"208-15","timestamp":"3600","size":["728","90","1"],"label":false,"os":"iOS","user":"u2"}',
+        '{"appOrSite":"app","timestamp":86399,"label":false,"publisher":"p1","user":"u3","id":7,"city":"Lyon"}',
+        '{"network": "208-',
+    ]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(out)
+    declared = read_request_json(spark, out).collect()
+    assert len(declared) == 4
+    assert sorted(r.timestamp for r in declared if r.timestamp) == ["1500000000", "3600", "86399"]
+    assert sum(r._corrupt_record is not None for r in declared) == 1
+    inferred = read_request_json(spark, out, schema=None)
+    assert {"id", "city", "_corrupt_record"} <= set(inferred.columns)
