@@ -27,9 +27,14 @@ def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     ).withColumn("ratio", F.try_divide(F.col("negatives").cast("double"), F.col("rows")))
 
 
-def with_class_weights(df: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
-    """Add ``out``: r for positive rows, 1 - r for negatives, null for null labels."""
-    ratio = class_counts(df, label).select("ratio").scalar()
+def with_class_weights(df: DataFrame, label: str = "label", out: str = "weight",
+                       ratio: float | None = None) -> DataFrame:
+    """Add ``out``: r for positive rows, 1 - r for negatives, null for null labels.
+
+    ``ratio`` may be given when the counts are already known; otherwise it is
+    computed from ``df`` itself.
+    """
+    ratio = class_counts(df, label).select("ratio").scalar() if ratio is None else F.lit(float(ratio))
     y = F.col(f"`{label}`").cast("double")
     weight = (
         F.when(y.isNull(), F.lit(None).cast("double"))

@@ -111,9 +111,14 @@ def training_set(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptio
     )
     encoder = Encoder.fit(labelled, features, options, min_count=min_count, max_categories=max_categories,
                           broadcast_limit=broadcast_limit)
-    encoded = encoder.vectors(labelled).withColumn(LABEL_VALUE, rules.label_to_double(F.col("label")))
-    weighted = with_class_weights(encoded.select(*keep, "features", LABEL_VALUE), LABEL_VALUE, WEIGHT)
-    rows = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    # The share of negatives among kept rows, from the counts already taken.
+    ratio = counts["negatives"] / (counts["negatives"] + counts["positives"])
+    weighted = with_class_weights(
+        labelled.withColumn(LABEL_VALUE, rules.label_to_double(F.col("label"))), LABEL_VALUE, WEIGHT, ratio
+    )
+    rows = encoder.vectors(weighted).select(*keep, "features", LABEL_VALUE, WEIGHT).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     return TrainingSet(encoder, rows, counts)
 
 

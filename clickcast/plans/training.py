@@ -188,11 +188,11 @@ def table_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
-def shared_bundle_path(spark: SparkSession, folder: str) -> str:
-    """Where the training job keeps the bundle of ``folder``'s labelled log: under the
-    checkpoint root, keyed by the table's file signature, so a changed table gets a new bundle."""
-    table = f"{folder.rstrip('/')}/{AD_REQUESTS}.parquet"
-    return f"{checkpoint_root(spark)}/clickcast-bundles/{table_signature(spark, table)}"
+def shared_bundle_path(spark: SparkSession, folder: str, table: str = AD_REQUESTS) -> str:
+    """Where training keeps the bundle made from ``folder``'s ``table``: under the checkpoint
+    root, keyed by the table's file signature, so a changed table gets a new bundle."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return f"{checkpoint_root(spark)}/clickcast-bundles/{table}-{table_signature(spark, path)}"
 
 
 def trained_bundle(spark: SparkSession, folder: str, path: str | None = None) -> ClickBundle:
