@@ -3,10 +3,9 @@
 The exact AUC aggregates rows into one (positives, negatives) pair per distinct
 score, then walks the scores in order: AUC = sum over scores of
 p * (negatives below + n / 2) / (P * N), a tie counting one half. Rows are
-combined map-side into that per-score table first; only the table (one row
-per feature and distinct click rate, far smaller than the requests) is
-ordered. Model scores, which can be distinct on every row, are evaluated by
-MLlib's evaluator, which sorts them as a distributed job.
+combined map-side into that per-score table first; the table is then walked
+in score order by range partitions, so even model scores that are distinct
+on every row are never gathered into one task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions, cleaned_feature
+from clickcast.session import checkpoint_root
 from clickcast.sources.schema import FEATURE_FIELDS
 
 
@@ -27,10 +27,39 @@ def score_counts(df: DataFrame, group: str, score: str, label: str) -> DataFrame
     )
 
 
+def sum_before(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``group`` that come earlier by ``order``.
+
+    ``order`` must be unique within a group. The rows are range-partitioned
+    on (group, order) and checkpointed; each partition takes running sums of
+    its own rows, and a table of per-partition totals (partitions x groups
+    rows) supplies what earlier partitions hold. No group is gathered into
+    one task, however many distinct values it has.
+    """
+    checkpoint_root(df.sparkSession)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = (
+        df.repartitionByRange(partitions, F.col(group), F.col(order))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = parted.groupBy("_part", group).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(
+        totals.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0.0))).drop("_total")
+    )
+    inside = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parted.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0.0)))
+        .join(offsets, ["_part", group])
+        .withColumn(out, F.col("_offset") + F.col("_inside"))
+        .drop("_part", "_inside", "_offset")
+    )
+
+
 def auc_from_counts(counts: DataFrame, group: str, score: str) -> DataFrame:
     """Exact ROC AUC per group from per-score counts; null when a class is absent."""
-    below = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    walked = counts.withColumn("n_below", F.coalesce(F.sum("n").over(below), F.lit(0.0)))
+    walked = sum_before(counts, group, score, "n", "n_below")
     return walked.groupBy(group).agg(
         F.sum(F.col("p") * (F.col("n_below") + F.col("n") / 2.0)).alias("_area"),
         F.sum("p").alias("_p"),

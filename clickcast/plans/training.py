@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions import rules
 from clickcast.operators.encoding import Encoder
-from clickcast.operators.evaluation import confusion_counts, quality_report
+from clickcast.operators.evaluation import auc_from_counts, confusion_counts, quality_report, score_counts
 from clickcast.operators.split import TRAIN, VALIDATION, holdout_side
 from clickcast.operators.weights import with_class_weights
 from clickcast.plans.model import (
@@ -274,3 +274,23 @@ def calibration_report(spark: SparkSession, folder: str, bins: int = 10) -> Data
         (F.col("_bin") / F.lit(bins)).alias("low"), ((F.col("_bin") + 1) / F.lit(bins)).alias("high"),
         "rows", "mean_probability", "click_rate",
     )
+
+
+def holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact, unweighted ROC AUC of a default fit's click probabilities on the id-based hold-out.
+
+    One row: validation rows, positives, negatives and auc (null when a class
+    is absent). The probabilities are combined per distinct value before the
+    curve is walked, so ties count one half.
+    """
+    predicted = holdout_predictions(spark, folder).select(
+        F.lit("holdout").alias("_g"), "probability", F.col("label").cast("double").alias("_y")
+    )
+    counts = score_counts(predicted, "_g", "probability", "_y")
+    auc = auc_from_counts(counts, "_g", "probability")
+    totals = counts.groupBy("_g").agg(
+        F.sum(F.col("p") + F.col("n")).cast("bigint").alias("rows"),
+        F.sum("p").cast("bigint").alias("positives"),
+        F.sum("n").cast("bigint").alias("negatives"),
+    )
+    return totals.join(auc, "_g").select("rows", "positives", "negatives", "auc")

@@ -146,3 +146,16 @@ def test_frequent_values_small_capacity_keeps_error_bound(spark):
                                                              capacity=50).collect()}
     bound = len(values) / 51 / 2 + 0.5
     assert abs(got["hot"] - 300) <= bound
+
+
+def test_sum_before_matches_running_sum(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(f"g{rng.randrange(3)}", float(i), float(rng.randrange(5))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, score double, n double").repartition(9)
+    got = {(r.g, r.score): r.before for r in evaluation.sum_before(df, "g", "score", "n", "before").collect()}
+    running = {}
+    for g, score, n in sorted(rows, key=lambda r: (r[0], r[1])):
+        assert got[(g, score)] == running.get(g, 0.0)
+        running[g] = running.get(g, 0.0) + n

@@ -145,3 +145,13 @@ def test_calibration_bins_cover_the_holdout(spark):
     validation = ads.where(holdout_side("impression_id") == "validation").count()
     assert sum(r.rows for r in report) == validation
     assert all(r.low <= r.mean_probability <= r.high for r in report)
+
+
+def test_holdout_auc_agrees_with_mllib_evaluator(spark):
+    row = training.holdout_auc(spark, folder("sf0.01")).first()
+    predicted = training.holdout_predictions(spark, folder("sf0.01")).select(
+        "probability", F.col("label").cast("double").alias("label"))
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0).evaluate(
+        predicted)
+    assert row.auc == pytest.approx(mllib, abs=1e-9)
+    assert row.rows == row.positives + row.negatives == predicted.count()
