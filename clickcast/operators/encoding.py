@@ -158,14 +158,13 @@ class Encoder:
 
     # Persistence --------------------------------------------------------------
     def save(self, path: str) -> str:
-        """Write vocabulary, settings and assembler under ``path``, replacing earlier ones."""
+        """Write vocabulary, settings and assembler under ``path``, which must not hold them yet."""
         spark = self.vocabulary.sparkSession
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
         settings = {"features": list(self.features), "options": self.options.as_dict(),
                     "broadcast_limit": self.broadcast_limit}
-        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.mode("overwrite").text(
-            f"{path}/settings")
-        self.assembler().write().overwrite().save(f"{path}/assembler")
+        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.text(f"{path}/settings")
+        self.assembler().write().save(f"{path}/assembler")
         return path
 
     @classmethod

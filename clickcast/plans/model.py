@@ -7,16 +7,18 @@ logistic regression). It is saved as a folder::
     <path>/parts-<run>/vocabulary   parquet (feature, value, n, idx)
     <path>/parts-<run>/settings     json, one row (options, features, run)
     <path>/parts-<run>/model        MLlib PipelineModel
-    <path>/tuning                   parquet, one row per candidate, written last
+    <path>/tuning-<run>             parquet, one row per candidate, written last
 
-``tuning`` is the completion marker and names the run whose parts it belongs
-to, so an interrupted save never yields a half-written bundle: the previous
-marker (if any) still points at complete parts.
+Runs are named by their start time, so they sort in time order. A run's
+committed ``tuning-<run>`` table is its completion marker; loading takes the
+latest complete run. Saving never removes or rewrites anything, so an
+interrupted save leaves earlier bundles usable and is simply ignored.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -32,7 +34,7 @@ from clickcast.functions import rules
 from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions
 from clickcast.operators.encoding import BROADCAST_LIMIT, Encoder
 from clickcast.operators.weights import class_counts, with_class_weights
-from clickcast.session import path_exists
+from clickcast.session import child_names, path_exists
 from clickcast.sources.csv_export import flatten_nested
 from clickcast.sources.schema import FEATURE_FIELDS, REQUEST_FIELDS, drop_label, require_columns
 
@@ -153,35 +155,30 @@ class ClickBundle:
     def save(self, path: str, tuning: DataFrame | None = None) -> str:
         """Save under ``path``; the tuning table is written last as completion marker."""
         spark = self.encoder.vocabulary.sparkSession
-        run = uuid.uuid4().hex[:12]
+        run = f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
         parts = f"{path}/parts-{run}"
-        self.encoder.vocabulary.write.mode("overwrite").parquet(f"{parts}/vocabulary")
+        self.encoder.vocabulary.write.parquet(f"{parts}/vocabulary")
         settings = {
             "run": run,
             "features": list(self.encoder.features),
             "options": self.encoder.options.as_dict(),
             "broadcast_limit": self.encoder.broadcast_limit,
         }
-        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.mode("overwrite").text(
-            f"{parts}/settings"
-        )
-        self.pipeline().write().overwrite().save(f"{parts}/model")
+        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.text(f"{parts}/settings")
+        self.pipeline().write().save(f"{parts}/model")
         table = tuning if tuning is not None else self.tuning
         if table is None:
             table = spark.createDataFrame([], TUNING_SCHEMA)
-        table.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(f"{path}/tuning")
+        table.withColumn("run", F.lit(run)).write.parquet(f"{path}/tuning-{run}")
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickBundle":
-        if not is_complete(spark, path):
-            raise BundleNotFoundError(f"no complete click-model bundle at {path}")
-        tuning = spark.read.parquet(f"{path}/tuning")
-        run = tuning.select("run").first()
+        run = latest_run(spark, path)
         if run is None:
-            runs = [r.run for r in spark.read.parquet(f"{path}/tuning").select("run").distinct().collect()]
-            raise BundleNotFoundError(f"bundle at {path} names no run ({runs})")
-        parts = f"{path}/parts-{run.run}"
+            raise BundleNotFoundError(f"no complete click-model bundle at {path}")
+        tuning = spark.read.parquet(f"{path}/tuning-{run}")
+        parts = f"{path}/parts-{run}"
         settings = json.loads(spark.read.text(f"{parts}/settings").first().value)
         options = CleaningOptions(**settings["options"])
         vocab = spark.read.parquet(f"{parts}/vocabulary")
@@ -191,9 +188,28 @@ class ClickBundle:
         return cls(encoder, model.stages[-1], tuning.drop("run"))
 
 
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """The latest run under ``path`` whose tuning table (the completion marker) was committed."""
+    runs = sorted(
+        (name[len("tuning-"):] for name in child_names(spark, path) if name.startswith("tuning-")), reverse=True
+    )
+    for run in runs:
+        if path_exists(spark, f"{path}/tuning-{run}/_SUCCESS") and path_exists(spark, f"{path}/parts-{run}"):
+            return run
+    return None
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a bundle whose completion marker was committed."""
-    return path_exists(spark, f"{path}/tuning/_SUCCESS")
+    """True when ``path`` holds at least one bundle whose completion marker was committed."""
+    return latest_run(spark, path) is not None
+
+
+def tuning_table(spark: SparkSession, path: str) -> DataFrame:
+    """The tuning table of the latest complete bundle under ``path``."""
+    run = latest_run(spark, path)
+    if run is None:
+        raise BundleNotFoundError(f"no complete click-model bundle at {path}")
+    return spark.read.parquet(f"{path}/tuning-{run}").drop("run")
 
 
 def fit_bundle(train: TrainingSet, **params) -> ClickBundle:

@@ -232,8 +232,8 @@ def quarantine_bad_requests(spark: SparkSession, folder: str, output: str | None
     """Write usable rows and quarantined rows (with reasons) as two tables; return the quarantine."""
     out = output or work_folder(spark, "quarantine")
     usable, quarantined = split_quarantine(_ads(spark, folder))
-    usable.write.mode("overwrite").parquet(f"{out}/usable")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantined")
+    usable.write.parquet(f"{out}/usable")
+    quarantined.write.parquet(f"{out}/quarantined")
     return spark.read.parquet(f"{out}/quarantined").select("impression_id", "received_at", "reasons")
 
 

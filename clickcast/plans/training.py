@@ -18,7 +18,7 @@ from clickcast.operators.split import TRAIN, VALIDATION, holdout_side
 from clickcast.operators.weights import with_class_weights
 from clickcast.plans.model import (
     LABEL_VALUE, WEIGHT, ClickBundle, fit_bundle, is_complete, logistic_regression,
-    quick_bundle, training_set,
+    quick_bundle, training_set, tuning_table,
 )
 from clickcast.plans.tuning import FULL_GRID, tune_holdout, tune_random_split
 from clickcast.session import checkpoint_root, work_folder
@@ -172,7 +172,7 @@ def train_click_model(spark: SparkSession, folder: str, path: str | None = None)
     """
     target = path or shared_bundle_path(spark, folder)
     train_bundle(_ads(spark, folder), target)
-    return spark.read.parquet(f"{target}/tuning").drop("run")
+    return tuning_table(spark, target)
 
 
 def table_signature(spark: SparkSession, path: str) -> str:

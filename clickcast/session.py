@@ -32,6 +32,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/clickcast-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm

@@ -155,3 +155,20 @@ def test_holdout_auc_agrees_with_mllib_evaluator(spark):
         predicted)
     assert row.auc == pytest.approx(mllib, abs=1e-9)
     assert row.rows == row.positives + row.negatives == predicted.count()
+
+
+def test_bundle_saves_are_append_only_and_interrupted_saves_are_ignored(spark, bundle):
+    from clickcast.plans.model import latest_run
+
+    path = work_folder(spark, "versioned-bundle")
+    bundle.save(path)
+    first = latest_run(spark, path)
+    bundle.save(path)
+    second = latest_run(spark, path)
+    assert second > first
+    # An interrupted later save: parts written, completion marker never committed.
+    bundle.encoder.vocabulary.write.parquet(f"{path}/parts-99999999999999-dead/vocabulary")
+    bundle.tuning.limit(0).write.parquet(f"{path}/tuning-99999999999999-dead/_temporary/0")
+    assert latest_run(spark, path) == second
+    assert ClickBundle.load(spark, path).predict(
+        read_table(spark, folder("sf0.001"), "score_requests")).count() > 0

@@ -105,7 +105,7 @@ def test_csv_export_round_trip(spark):
     out = work_folder(spark, "csv")
     score = read_table(spark, folder("odd"), "score_requests")
     write_csv(score.repartition(3), out)
-    write_csv(score.repartition(4), out)
+    write_csv(score.repartition(4), out, mode="overwrite")
     files = [f for f in os.listdir(out) if f.endswith(".csv")] if os.path.isdir(out) else None
     if files is not None:
         assert len(files) == 4
