@@ -2,10 +2,10 @@
 
 Every rule is a ``Column -> Column`` function, so it runs inside whole-stage
 codegen and can be combined freely in ``select`` / ``withColumns``. The rules
-reproduce the original job's behaviour value for value, including its odd
+keep the established cleaning semantics value for value, including their odd
 cases (carrier codes matched by substring, already-canonical OS names mapped
 to 'Other', interests cut at the first hyphen of the whole text); the evident
-intent is available as an option where the original behaviour looks accidental.
+intent is available as an option where the established behaviour looks accidental.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ def interest_prefix(raw: Column | str) -> Column:
 def carrier_name(raw: Column | str, match: str = "substring") -> Column:
     """Carrier name of a raw 'MCC-MNC' network code, 'Unknown' when none applies.
 
-    ``match="substring"`` reproduces the original ordered substring tests, under
+    ``match="substring"`` applies the established ordered substring tests, under
     which '208-10', '208-15' and '208-20' all read as Orange. ``match="exact"``
     compares the whole, untrimmed code with '208-' plus a network number.
     """

@@ -20,7 +20,7 @@ from clickcast.sources.schema import FEATURE_FIELDS, LABEL, find_column
 class CleaningOptions:
     """How raw fields are cleaned.
 
-    ``carrier_match`` is 'substring' (the original rule) or 'exact';
+    ``carrier_match`` is 'substring' (the established rule) or 'exact';
     ``os_fold`` makes the OS rule ignore case; ``zone`` is the time zone of
     the hour-of-day feature.
     """

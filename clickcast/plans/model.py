@@ -41,7 +41,7 @@ from clickcast.sources.schema import FEATURE_FIELDS, REQUEST_FIELDS, drop_label,
 LABEL_VALUE = "label_value"
 WEIGHT = "weight"
 
-# The tuned winner of the original job, used for untuned fits.
+# Settings of an untuned fit: the best candidate of the full tuning grid on earlier data.
 DEFAULT_FIT = {
     "regParam": 0.01,
     "elasticNetParam": 0.5,
@@ -213,7 +213,7 @@ def tuning_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fit_bundle(train: TrainingSet, **params) -> ClickBundle:
-    """One weighted logistic-regression fit (defaults: the original job's winner)."""
+    """One weighted logistic-regression fit (defaults: ``DEFAULT_FIT``)."""
     model = logistic_regression(**params).fit(train.rows)
     return ClickBundle(train.encoder, model)
 
