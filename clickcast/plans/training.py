@@ -144,7 +144,7 @@ def tune_model(spark: SparkSession, folder: str, grid: dict | None = None, paral
 
 
 def train_bundle(raw: DataFrame, path: str, grid: dict = FULL_GRID, train_ratio: float = 0.8, seed: int = 42,
-                 parallelism: int = 4, min_count: int | None = None,
+                 parallelism: int = 8, min_count: int | None = None,
                  max_categories: int | None = None) -> ClickBundle:
     """The full training job: clean, encode, weight, tune on a random split, save the bundle.
 
