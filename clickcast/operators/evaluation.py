@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions, cleaned_feature
+from clickcast.operators.vocabulary import number_within
 from clickcast.session import checkpoint_root
 from clickcast.sources.schema import FEATURE_FIELDS
 
@@ -102,10 +103,11 @@ def binned_auc_from_counts(counts: DataFrame, group: str, score: str, bins: int
     ``distinct // bins`` consecutive scores are merged into one point; the
     curve through the points from (0, 0) to (1, 1) is integrated by trapezoids.
     """
-    by_score = Window.partitionBy(group).orderBy(F.desc(score))
-    walked = counts.withColumn("_rank", F.row_number().over(by_score) - 1).withColumn(
-        "_distinct", F.count(F.lit(1)).over(Window.partitionBy(group))
-    )
+    # Ranks come from the distributed numbering; after binning a group has at
+    # most about ``bins`` points, so the curve itself is small.
+    ranked = number_within(counts, group, [F.desc(score)], "_rank")
+    distinct = F.broadcast(counts.groupBy(group).agg(F.count(F.lit(1)).alias("_distinct")))
+    walked = ranked.join(distinct, group)
     grouping = F.floor(F.col("_distinct") / F.lit(bins))
     walked = walked.withColumn(
         "_bin", F.when(grouping < 2, F.col("_rank")).otherwise(F.floor(F.col("_rank") / grouping))
