@@ -172,3 +172,44 @@ def test_bundle_saves_are_append_only_and_interrupted_saves_are_ignored(spark, b
     assert latest_run(spark, path) == second
     assert ClickBundle.load(spark, path).predict(
         read_table(spark, folder("sf0.001"), "score_requests")).count() > 0
+
+
+def test_fit_logistic_reports_every_slot_once(spark):
+    data = folder("sf0.01")
+    rows = training.fit_logistic(spark, data).collect()
+    from clickcast.operators.encoding import Encoder
+
+    width = Encoder.fit(read_table(spark, data, "ad_requests").where(F.col("label").isNotNull())).width
+    slots = sorted(r.slot for r in rows)
+    assert slots == [-1] + list(range(width))
+    extras = [r for r in rows if r.value is None and r.slot >= 0]
+    assert len(extras) == 9
+    assert all(r.coefficient == r.coefficient for r in rows)
+
+
+def test_predict_probability_laws(spark):
+    data = folder("sf0.01")
+    scored = training.predict_probability(spark, data)
+    score = read_table(spark, data, "score_requests")
+    assert scored.count() == score.count()
+    bad = scored.where((F.col("probability") <= 0) | (F.col("probability") >= 1)
+                       | (F.col("prediction") != F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
+    assert bad.count() == 0
+
+
+def test_tune_model_marks_first_maximum(spark):
+    rows = training.tune_model(spark, folder("sf0.01")).collect()
+    assert [(r.reg_param, r.elastic_net_param) for r in rows] == [(0.01, 0.0), (0.01, 0.5), (0.2, 0.0), (0.2, 0.5)]
+    best = max(r.validation_auc for r in rows)
+    first = next(r for r in rows if r.validation_auc == best)
+    assert [r.is_best for r in rows] == [r is first for r in rows]
+
+
+def test_score_and_evaluate_laws(spark):
+    data = folder("sf0.01")
+    r = training.score_and_evaluate(spark, data).first()
+    score = read_table(spark, data, "score_requests")
+    assert r.tp + r.fn == score.where(F.col("label")).count()
+    assert r.fp + r.tn == score.where(~F.col("label")).count()
+    assert r.n == r.tp + r.fp + r.tn + r.fn
+    assert r.accuracy == pytest.approx((r.tp + r.tn) / r.n)
