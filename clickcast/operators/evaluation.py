@@ -38,9 +38,8 @@ def sum_before(df: DataFrame, group: str, order: str, value: str, out: str) -> D
     one task, however many distinct values it has.
     """
     checkpoint_root(df.sparkSession)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = (
-        df.repartitionByRange(partitions, F.col(group), F.col(order))
+        df.repartitionByRange(F.col(group), F.col(order))
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )

@@ -53,9 +53,10 @@ def number_within(df: DataFrame, group: str, order: list[Column], out: str) -> D
     offset. The numbered rows are checkpointed so both uses see one result.
     """
     checkpoint_root(df.sparkSession)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No fixed partition count: adaptive execution may merge neighbouring
+    # ranges of a small table, which keeps every range contiguous.
     numbered = (
-        df.repartitionByRange(partitions, F.col(group), *order)
+        df.repartitionByRange(F.col(group), *order)
         .sortWithinPartitions(F.col(group), *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
