@@ -22,6 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions, with_feature_values
 from clickcast.operators.vocabulary import fit_vocabulary, vocabulary_layout
@@ -31,6 +32,22 @@ BROADCAST_LIMIT = 200_000
 VALUE_PREFIX = "_f_"
 
 
+def _spread_nulls_join(rows: DataFrame, vocab: DataFrame, key: str, row_columns: list[str]) -> DataFrame:
+    """Left shuffle join on ``key`` in which null keys are spread over all reducers.
+
+    A null value never matches, so instead of all sharing one hash partition
+    the null rows join on (true, a hash of the row), which the vocabulary side
+    (always false) cannot match. Hot non-null values are left to adaptive
+    execution's skew handling.
+    """
+    kinds = {f.name: f.dataType for f in rows.schema.fields}
+    hashable = [c for c in row_columns if c in kinds and not isinstance(kinds[c], T.MapType)] or [key]
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(f"`{c}`") for c in hashable]).cast("string"))
+    left = rows.withColumns({"_jk": F.coalesce(spread, F.col(key)), "_jnull": F.col(key).isNull()})
+    right = vocab.withColumnRenamed(key, "_jk").withColumn("_jnull", F.lit(False))
+    return left.join(right, ["_jk", "_jnull"], "left").drop("_jk", "_jnull")
+
+
 def index_column(feature: str) -> str:
     return f"{feature}_idx"
 
@@ -100,10 +117,10 @@ class Encoder:
                 F.col("value").alias(key), F.col("idx").alias(index_column(f))
             )
             if k <= self.broadcast_limit:
-                looked_up = F.broadcast(looked_up)
-            out = out.join(looked_up, key, "left").withColumn(
-                index_column(f), F.coalesce(F.col(index_column(f)), F.lit(k)).cast("int")
-            )
+                out = out.join(F.broadcast(looked_up), key, "left")
+            else:
+                out = _spread_nulls_join(out, looked_up, key, df.columns)
+            out = out.withColumn(index_column(f), F.coalesce(F.col(index_column(f)), F.lit(k)).cast("int"))
         if not keep_values:
             out = out.drop(*[VALUE_PREFIX + f for f in self.features])
         return out

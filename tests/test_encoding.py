@@ -80,3 +80,14 @@ def test_encoding_plan_keeps_request_side_unshuffled(spark):
     plan = encoder.slots(ads)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_wide_lookup_spreads_nulls_and_keeps_indexes_on_odd_rows(spark):
+    ads = read_table(spark, folder("odd"), "ad_requests")
+    score = read_table(spark, folder("odd"), "score_requests")
+    narrow = Encoder.fit(ads)
+    wide = Encoder.from_vocabulary(narrow.vocabulary, broadcast_limit=10)
+    a = narrow.slots(score).select("impression_id", "slots")
+    b = wide.slots(score).select("impression_id", "slots")
+    assert b.count() == score.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
