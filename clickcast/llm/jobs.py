@@ -5,11 +5,13 @@ Each applies one operator to its whole table and derives a small digest of the o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.llm import packing, record_files
+from clickcast.llm.decontamination import find_leaks
 from clickcast.llm.exact_duplicates import exact_duplicates
+from clickcast.llm.language_id import learn_languages, with_language
 from clickcast.llm.near_duplicates import near_duplicates
 from clickcast.llm.sharding import shard_by_bytes, text_order_key
 from clickcast.llm.tokens import tokenizer_path
@@ -53,3 +55,20 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_by_bytes(rows, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen a quarter of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _id_remainder(4) == 2)
+    model = learn_languages(docs.where("not held_out").select("text", "lang"))
+    return with_language(docs.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the best overlap of each pair."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def _id_remainder(parts: int) -> Column:
+    """A document's place in a fixed split by id; a null id counts as an empty one."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts

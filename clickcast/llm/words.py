@@ -20,6 +20,7 @@ CHUNK_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.isin(np.arange(256), (0x20, *range(0x09, 0x0E)))
+_MARKS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 
@@ -32,7 +33,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_VALUES[_SPACE] = 0
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -82,12 +82,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, fold: bool = True) -> Words:
-    """Split and hash the words of all ``texts``; ``fold`` lower-cases A-Z first."""
+def split_words(texts: pa.Array, fold: bool = True, plain: bool = False) -> Words:
+    """Split and hash the words of all ``texts``; ``fold`` lower-cases A-Z first.
+
+    With ``plain``, ASCII punctuation and control characters part words as white space does.
+    """
     data, limits = text_bytes(texts)
     if fold:
         data = _FOLD[data]
-    solid = ~_SPACE[data]
+    solid = ~(_MARKS if plain else _SPACE)[data]
     inner = limits[(limits > 0) & (limits < len(data))]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = solid[:-1], solid[1:]
@@ -96,7 +99,7 @@ def split_words(texts: pa.Array, fold: bool = True) -> Words:
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, np.zeros(len(limits), np.int64), data)
     up, down = _power_table(len(data))
-    sums = np.add.reduceat(_VALUES[data] * up[:len(data)], starts)
+    sums = np.add.reduceat(_VALUES[data] * solid * up[:len(data)], starts)
     return Words(mix(sums * down[starts]), starts, ends, np.searchsorted(starts, limits), data)
 
 
