@@ -61,13 +61,8 @@ def bucket_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[
     return slots.select("slot", bucket.alias("bucket")), depth
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Each row of ``docs`` with its group of equal texts: the row's columns ``doc_id`` and ``text``
-    are read, and ``doc_id, keep_id, group_size, kept, text_sha256`` returned, one row per input row.
-
-    Of equal texts the one with the most code points stays, then the smallest ``doc_id`` (null
-    last); of rows that repeat both, one stays. Null texts count as empty, and empty texts are equal.
-    """
+def _grouped_rows(docs: DataFrame, capacity: int) -> DataFrame:
+    """The result of :func:`exact_duplicates`, with the number of each input row as ``row``."""
     digest = F.unhex(F.sha2(without_white_space(F.col("text")), 256))
     entries = stored(docs.select(
         F.col("doc_id").cast("long"), F.char_length(F.coalesce("text", F.lit(""))).alias("chars"),
@@ -83,5 +78,25 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
         "key", "digest", "group_size", (-F.col("best.id")).alias("keep_id"), (-F.col("best.row")).alias("keep_row"), "bucket",
     ).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index").drop("bucket")
     return entries.join(index, ["key", "digest"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+        "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+    """Each row of ``docs`` with its group of equal texts: the row's columns ``doc_id`` and ``text``
+    are read, and ``doc_id, keep_id, group_size, kept, text_sha256`` returned, one row per input row.
+
+    Of equal texts the one with the most code points stays, then the smallest ``doc_id`` (null
+    last); of rows that repeat both, one stays. Null texts count as empty, and empty texts are equal.
+    """
+    return _grouped_rows(docs, capacity).drop("row")
+
+
+def without_exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+    """The rows of ``docs``, all columns, that :func:`exact_duplicates` keeps.
+
+    ``docs`` is read twice and must give its rows in the same order, as a written table does.
+    """
+    dropped = _grouped_rows(docs, capacity).where("not kept").select("row")
+    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("document.*")

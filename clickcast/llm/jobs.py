@@ -12,13 +12,18 @@ from clickcast.llm import packing, record_files
 from clickcast.llm.decontamination import find_leaks
 from clickcast.llm.exact_duplicates import exact_duplicates
 from clickcast.llm.language_id import learn_languages, with_language
+from clickcast.llm.main_text import extract_main_text
 from clickcast.llm.near_duplicates import near_duplicates
+from clickcast.llm.partial_matching import score_texts
 from clickcast.llm.sharding import shard_by_bytes, text_order_key
+from clickcast.llm.web_archive import merge_captures, read_archives, write_archives
 from clickcast.llm.tokens import tokenizer_path
 from clickcast.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
+#: 2026-01-01 00:00 UTC, in seconds since 1970.
+FIRST_CAPTURE = 1_767_225_600
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +77,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def _id_remainder(parts: int) -> Column:
     """A document's place in a fixed split by id; a null id counts as an empty one."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is for a model that has not seen a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    return score_texts(docs.select("doc_id", "text", (_id_remainder(5) == 1).alias("held_out")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back, and index all captures in order.
+
+    The table has no capture times: pages count as captured a second apart, in the order of ids.
+    """
+    pages = read_table(spark, folder, "pages")
+    captured_at = F.lit(FIRST_CAPTURE) + F.coalesce("page_id", F.lit(0))
+    return merge_captures(read_archives(write_archives(pages.withColumn("captured_at", captured_at))))

@@ -31,7 +31,7 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: Shingles that one comparing task holds; a document counts as DOCUMENT_WEIGHT at least.
 BLOCK_SHINGLES, DOCUMENT_WEIGHT = 1_000_000, 100
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCH_SCHEMA = "row long, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _VALUE = np.uint64((1 << 48) - 1)
@@ -78,10 +78,11 @@ def sketch_documents(docs: DataFrame, words: int = 5) -> DataFrame:
                     bands.append(np.zeros(0, np.int64))
             a, b = zip(*identities)
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                [chunk.column("row"), chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64()))], names=["row", "doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SKETCH_SCHEMA)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(sketch, SKETCH_SCHEMA)
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -145,16 +146,8 @@ def verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, wor
     return wanted.join(texts, "doc").groupBy("hub", "part", "other").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
-
-    Documents whose shingle sets have a Jaccard similarity of at least ``percent`` are linked;
-    ``component_id`` is the smallest id a document reaches over links and the one that is kept.
-    Texts without words (null, empty, white space) are linked with nothing and kept. A row without
-    an id joins the group of its equal texts, if any has an id, and is then not kept.
-    With the 32 bands of 4 coordinates, two documents at the threshold miss each other once in
-    200,000 times, more similar ones less often.
-    """
+def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates`, with the number of each input row as ``row``."""
     sketched = stored(sketch_documents(docs, words), "sketches")
     worded = sketched.where("n_shingles > 0 and doc_id is not null")
     classes = stored(worded.groupBy("set_a", "set_b").agg(
@@ -165,5 +158,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         "set_a", "set_b", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (sketched.drop("bands").join(named, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+            .select("row", "doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
+
+    Documents whose shingle sets have a Jaccard similarity of at least ``percent`` are linked;
+    ``component_id`` is the smallest id a document reaches over links and the one that is kept.
+    Texts without words (null, empty, white space) are linked with nothing and kept. A row without
+    an id joins the group of its equal texts, if any has an id, and is then not kept.
+    With the 32 bands of 4 coordinates, two documents at the threshold miss each other once in
+    200,000 times, more similar ones less often.
+    """
+    return _grouped_rows(docs, words, percent).drop("row")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, all columns, that :func:`near_duplicates` keeps: one of each group.
+
+    ``docs`` is read more than once and must give its rows in the same order, as a written table does.
+    """
+    dropped = _grouped_rows(docs, words, percent).where("not kept").select("row")
+    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("document.*")

@@ -60,7 +60,8 @@ def parse_frame(data: bytes) -> tuple[int | None, np.ndarray]:
     return doc_id if has_id else None, np.frombuffer(payload, f"<u{width}", offset=_ROW.size)
 
 
-def _store(path: str):
+def store_of(path: str):
+    """The file system and the path in it that ``path``, a URI or an absolute path, names."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
@@ -77,7 +78,7 @@ def write_token_records(docs: DataFrame, tokenizer: str, end_id: int, folder: st
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        store, root = _store(folder)
+        store, root = store_of(folder)
         store.create_dir(root)
         name, offset, out = f"part-{part:05d}-{uuid.uuid4().hex}.records", 0, None
         for chunk in text_chunks(batches):
@@ -110,7 +111,7 @@ def read_token_records(index: DataFrame) -> DataFrame:
                 some, records = rows.iloc[at:at + 500], []
                 for file, offset, size in zip(some["file"], some["offset"], some["bytes"]):
                     if file != opened:
-                        store, path = _store(file)
+                        store, path = store_of(file)
                         opened, source = file, store.open_input_file(path)
                     records.append(parse_frame(source.read_at(size, offset)))
                 yield pd.DataFrame({

@@ -57,6 +57,14 @@ class Words:
     def text(self, k: int) -> str:
         return self.data[self.starts[k]:self.ends[k]].tobytes().decode("utf-8", "replace")
 
+    def texts(self, at: np.ndarray) -> pa.Array:
+        """The words at places ``at`` as a string column."""
+        sizes = self.ends[at] - self.starts[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        own = self.data[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        wide = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(own))
+        return wide.cast(pa.string())
+
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
