@@ -17,6 +17,7 @@ from clickcast.llm.near_duplicates import near_duplicates
 from clickcast.llm.partial_matching import score_texts
 from clickcast.llm.sharding import shard_by_bytes, text_order_key
 from clickcast.llm.web_archive import merge_captures, read_archives, write_archives
+from clickcast.llm.tables import stored
 from clickcast.llm.tokens import tokenizer_path
 from clickcast.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     index = record_files.write_token_records(docs, tokenizer_path(), end_id=2)
     crc = F.crc32("ids").alias("ids_crc32")
     records = record_files.read_token_records(index).select("part", "offset", "doc_id", "n_tokens", crc)
-    return record_files.with_token_starts(records).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return record_files.with_token_starts(stored(records, "token-digests")).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,4 +98,5 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """
     pages = read_table(spark, folder, "pages")
     captured_at = F.lit(FIRST_CAPTURE) + F.coalesce("page_id", F.lit(0))
-    return merge_captures(read_archives(write_archives(pages.withColumn("captured_at", captured_at))))
+    archives = write_archives(pages.withColumn("captured_at", captured_at))
+    return merge_captures(stored(read_archives(archives), "captures"))

@@ -147,7 +147,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows = []
                 yield _captures(rows)
 
-    return files.select("file").repartition(F.col("file")).mapInPandas(read, CAPTURE_SCHEMA)
+    # a task per archive, however small the table that names them
+    return files.select("file").repartition(max(1, files.count()), "file").mapInPandas(read, CAPTURE_SCHEMA)
 
 
 def _captures(rows: list[tuple]) -> pd.DataFrame:
