@@ -53,7 +53,9 @@ class PageTree(HTMLParser):
         self.tags, self.parents, self.out = ["html"], [-1], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open, self.words, self.linked, self.links = [0], [], 0, 0
-        self.feed(html)
+        cut = html.rfind("<")
+        unfinished = cut > html.rfind(">") and (html[cut + 1:cut + 2].isalpha() or html[cut + 1:cut + 2] in ("/", "!", "?"))
+        self.feed(html[:cut] if unfinished else html)
         self.close()
         self.end_block()
 

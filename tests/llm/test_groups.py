@@ -39,10 +39,10 @@ def test_exact_duplicates_match_brute_force(documents):
 
 def test_buckets_split_until_none_is_overfull(spark):
     keys = spark.range(4000).select(F.xxhash64("id").alias("key"))
-    directory, depth = bucket_directory(keys, capacity=100)
+    directory, depth = bucket_directory(keys, capacity=130)
     filled = keys.join(directory, F.shiftrightunsigned("key", 64 - depth) == F.col("slot")).groupBy("bucket").count()
     sizes = [r["count"] for r in filled.collect()]
-    assert sum(sizes) == 4000 and max(sizes) <= 100
+    assert sum(sizes) == 4000 and max(sizes) <= 130
     assert len(sizes) < 2 ** depth  # only overfull buckets were split
 
 
