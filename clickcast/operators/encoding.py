@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions, with_feature_values
 from clickcast.operators.vocabulary import fit_vocabulary, vocabulary_layout
+from clickcast.session import new_version, versions
 from clickcast.sources.schema import FEATURE_FIELDS
 
 BROADCAST_LIMIT = 200_000
@@ -175,20 +176,28 @@ class Encoder:
 
     # Persistence --------------------------------------------------------------
     def save(self, path: str) -> str:
-        """Write vocabulary, settings and assembler under ``path``, which must not hold them yet."""
+        """Write vocabulary, assembler and settings as a new version under ``path``.
+
+        The settings come last and mark the version as complete.
+        """
         spark = self.vocabulary.sparkSession
-        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        target = new_version(spark, path)
+        self.vocabulary.write.parquet(f"{target}/vocabulary")
+        self.assembler().write().save(f"{target}/assembler")
         settings = {"features": list(self.features), "options": self.options.as_dict(),
                     "broadcast_limit": self.broadcast_limit}
-        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.text(f"{path}/settings")
-        self.assembler().write().save(f"{path}/assembler")
+        spark.createDataFrame([(json.dumps(settings),)], "settings string").write.text(f"{target}/settings")
         return path
 
     @classmethod
     def load(cls, spark, path: str) -> "Encoder":
-        settings = json.loads(spark.read.text(f"{path}/settings").first().value)
+        """The latest complete version under ``path``."""
+        saved = versions(spark, path, "settings/_SUCCESS")
+        if not saved:
+            raise FileNotFoundError(f"no complete encoder at {path}")
+        settings = json.loads(spark.read.text(f"{saved[-1]}/settings").first().value)
         encoder = cls.from_vocabulary(
-            spark.read.parquet(f"{path}/vocabulary"), tuple(settings["features"]),
+            spark.read.parquet(f"{saved[-1]}/vocabulary"), tuple(settings["features"]),
             CleaningOptions(**settings["options"]), settings["broadcast_limit"],
         )
-        return encoder.use_assembler(PipelineModel.load(f"{path}/assembler"))
+        return encoder.use_assembler(PipelineModel.load(f"{saved[-1]}/assembler"))

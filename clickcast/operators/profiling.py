@@ -96,8 +96,8 @@ def field_quality(df: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS) ->
     """Per request field: rows, raw nulls, unusable cleaned values, raw and cleaned distinct counts.
 
     Unusable means null or 'Unknown' after cleaning ('Other' too for os).
-    Distinct counts are exact; they aggregate (field, value) pairs, one
-    shuffle for all ten fields.
+    Rows are counted once per field and value; all measures come from that
+    smaller table.
     """
     # Raw values as text, arrays as JSON so they compare element by element.
     raw_text = {
@@ -114,23 +114,17 @@ def field_quality(df: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS) ->
             for f in REQUEST_FIELDS
         ]).alias("_p")
     ).select(F.inline("_p"))
+    values = pairs.groupBy("field", "raw", "clean").agg(F.count(F.lit(1)).alias("n"))
     unusable = F.col("clean").isNull() | (F.col("clean") == F.lit(rules.UNKNOWN)) | (
         (F.col("field") == F.lit("os")) & (F.col("clean") == F.lit(rules.OTHER))
     )
-    counts = pairs.groupBy("field").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(F.col("raw").isNull()).cast("bigint").alias("raw_nulls"),
-        F.count_if(unusable).cast("bigint").alias("unusable"),
-    )
-    raw_distinct = pairs.where(F.col("raw").isNotNull()).select("field", "raw").distinct().groupBy("field").agg(
-        F.count(F.lit(1)).cast("bigint").alias("raw_distinct"))
-    clean_distinct = pairs.where(F.col("clean").isNotNull()).select("field", "clean").distinct().groupBy(
-        "field").agg(F.count(F.lit(1)).cast("bigint").alias("clean_distinct"))
-    return (
-        counts.join(raw_distinct, "field", "left").join(clean_distinct, "field", "left")
-        .select("field", "rows", "raw_nulls", "unusable",
-                F.coalesce("raw_distinct", F.lit(0)).cast("bigint").alias("raw_distinct"),
-                F.coalesce("clean_distinct", F.lit(0)).cast("bigint").alias("clean_distinct"))
+    rows_with = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("bigint")
+    return values.groupBy("field").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        rows_with(F.col("raw").isNull()).alias("raw_nulls"),
+        rows_with(unusable).alias("unusable"),
+        F.count_distinct("raw").alias("raw_distinct"),
+        F.count_distinct("clean").alias("clean_distinct"),
     )
 
 

@@ -4,92 +4,42 @@
   merged across tasks by Spark's partial aggregation. It is exact while a
   group is small (the sketch holds the hashed values themselves) and keeps a
   relative standard error of about 0.8 % at ``lg_k=14``.
-* Frequent devices: a Misra-Gries summary per partition with ``capacity``
-  counters, merged by summing. Each partition also reports how much it
-  subtracted from its counters; a merged count undercounts its device by at
-  most the total ``slack`` of all partitions, which never exceeds
-  ``rows / (capacity + 1)``. Estimates are shifted by half the slack, so each
-  is within ``slack / 2`` (plus rounding) of the exact count, and exact when
-  no partition had to drop counters. The merged table holds at most
-  partitions x capacity rows.
+* Frequent devices: Spark's own frequent-items sketch (``approx_top_k``). It
+  tracks a bounded number of items and is off by at most a few rows in as many
+  as it tracks, so with the defaults by less than 0.01 % of all rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Functions of this module run in Python workers; ship them by value so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MG_CAPACITY = 4000
+TRACKED_ITEMS = 100_000
 
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:
-    """Per ``group`` (null is a group): exact row count and approximate distinct non-null ``value``s."""
+    """Per ``group`` (null is a group): exact row count and approximate distinct non-null ``value``s.
+
+    The sketch skips empty text, so values enter it with a mark in front.
+    """
     return df.groupBy(group).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("bigint").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value), lg_k)).cast("bigint").alias("users"),
     ).select(F.col(group), "rows", "users")
 
 
-def _misra_gries(capacity: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        slack = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            if values.empty:
-                continue
-            counts = counts.add(values.value_counts(), fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts, cut = _reduce(counts, capacity)
-                slack += cut
-        counts, cut = _reduce(counts, capacity)
-        slack += cut
-        # The partition's slack travels as the count of a null value.
-        yield pd.DataFrame({
-            column: list(counts.index.astype("object")) + [None],
-            "count": list(counts.values.astype("int64")) + [int(slack)],
-        })
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
-    """Keep at most ``capacity`` counters, all lowered by the (capacity + 1)-th largest count.
-
-    Returns the counters and the amount subtracted from each (the slack).
-    """
-    if len(counts) <= capacity:
-        return counts, 0
-    cut = int(counts.nlargest(capacity + 1).iloc[-1])
-    lowered = counts - cut
-    return lowered[lowered > 0], cut
-
-
 def frequent_values(df: DataFrame, column: str, min_share: float = 0.001, max_share: float = 0.0005,
-                    capacity: int = MG_CAPACITY) -> DataFrame:
+                    tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Values of ``column`` holding at least about ``min_share`` of all rows, with estimated counts.
 
     Every value with at least ``min_share`` of the rows is reported and none
-    with less than ``max_share``, provided ``1 / (capacity + 1)`` stays below
-    ``(min_share - max_share) / 2``. Null values are ignored, but count in the
-    total.
+    with less than ``max_share``. Null values are ignored, but count in the
+    total. One pass, with a sketch per task.
     """
-    total = df.count()
-    summaries = df.select(column).mapInPandas(
-        _misra_gries(capacity, column), f"`{column}` string, count long"
-    )
-    merged = summaries.groupBy(column).agg(F.sum("count").alias("_low"))
-    slack = merged.where(F.col(column).isNull()).agg(F.coalesce(F.sum("_low"), F.lit(0)).alias("s")).scalar()
-    estimate = F.round(F.col("_low") + slack / 2.0).cast("bigint")
-    threshold = total * (min_share + max_share) / 2.0
-    return merged.where(F.col(column).isNotNull()).select(F.col(column), estimate.alias("rows")).where(
-        F.col("rows") >= F.lit(threshold))
+    share = (min_share + max_share) / 2
+    most = int(1 / share) + 1  # so many values can hold that share at most
+    sketch = F.expr(f"approx_top_k(`{column}`, {most}, {max(tracked, most)}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count(F.lit(1)).alias("_total"), sketch.alias("_items"))
+    items = found.select("_total", F.explode("_items").alias("_item"))
+    return items.select(F.col("_item.item").alias(column), F.col("_item.count").alias("rows"), "_total").where(
+        F.col("rows") >= F.col("_total") * share).drop("_total")

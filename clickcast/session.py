@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="clickcast-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -42,6 +44,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def versions(spark: SparkSession, base: str, marker: str) -> list[str]:
+    """The finished versions under ``base``, oldest first: those that have the file ``marker``."""
+    names = sorted(name for name in child_names(spark, base) if name.startswith("version="))
+    return [path for path in (f"{base}/{name}" for name in names) if path_exists(spark, f"{path}/{marker}")]
+
+
+def new_version(spark: SparkSession, base: str) -> str:
+    """A folder name under ``base`` that sorts after all that are there.
+
+    A job that writes the same output again writes a new version, which readers prefer to the
+    earlier ones; nothing is removed.
+    """
+    taken = [int(name[8:16]) for name in child_names(spark, base) if name.startswith("version=")]
+    return f"{base}/version={max(taken, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm

@@ -6,14 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from clickcast.plans import landed, scoring
+from clickcast.plans import features, landed, scoring
+from clickcast.session import versions, work_folder
+from clickcast.sources.csv_export import read_csv_text
 from clickcast.sources.json_lines import lines_under, split_lines
 from clickcast.sources.tables import read_table
 from tests.conftest import folder
 
-RESULT_SCHEMA = "impression_id long, received_at timestamp, publisher string, Label boolean, probability double"
-
-
 def test_landed_training_and_scoring(spark):
     data = folder("sf0.001")
     tuning = landed.train_from_landed_json(spark, data).collect()
@@ -35,28 +34,49 @@ def test_landed_training_and_scoring(spark):
 def test_merge_keeps_latest_version_and_ignores_replays_and_order(spark):
     # Made-up scored batches: id 1 is re-scored later, id 2 arrives twice in one batch.
     a = spark.createDataFrame([
-        (1, datetime(2026, 2, 23, 1), "p", False, 0.1),
-        (2, datetime(2026, 2, 23, 2), "q", True, 0.7),
-        (2, datetime(2026, 2, 23, 3), "q", False, 0.4),
-    ], RESULT_SCHEMA)
+        (1, datetime(2026, 2, 23, 1), "p", "u", False, 0.1),
+        (2, datetime(2026, 2, 23, 2), "q", "u", True, 0.7),
+        (2, datetime(2026, 2, 23, 3), "q", "u", False, 0.4),
+    ], scoring.RESULT_SCHEMA)
     b = spark.createDataFrame([
-        (1, datetime(2026, 2, 24, 1), "p", True, 0.9),
-        (3, datetime(2026, 2, 24, 2), None, False, 0.2),
-    ], RESULT_SCHEMA)
-    forward = scoring.merge_latest(scoring.merge_latest(None, a), b)
-    replayed = scoring.merge_latest(forward, b)
-    backward = scoring.merge_latest(scoring.merge_latest(None, b), a)
-    rows = {r.impression_id: (r.received_at, r.probability) for r in forward.collect()}
-    assert rows == {1: (datetime(2026, 2, 24, 1), 0.9), 2: (datetime(2026, 2, 23, 3), 0.4),
-                    3: (datetime(2026, 2, 24, 2), 0.2)}
-    for other in (replayed, backward):
-        assert other.exceptAll(forward).count() == 0 and forward.exceptAll(other).count() == 0
-
-
-def test_rescore_merge_job_has_one_row_per_id(spark):
-    data = folder("sf0.001")
-    merged = scoring.rescore_merge_results(spark, data)
+        (1, datetime(2026, 2, 24, 1), "p", "u", True, 0.9),
+        (3, datetime(2026, 2, 24, 2), None, "u", False, 0.2),
+    ], scoring.RESULT_SCHEMA)
+    for batches in ((a, b), (a, b, b), (b, a)):
+        base = work_folder(spark, "merge")
+        assert scoring.read_results(spark, base).count() == 0
+        for batch in batches:
+            scoring.merge_scores(batch, base)
+        rows = {r.impression_id: (r.received_at, r.probability) for r in scoring.read_results(spark, base).collect()}
+        assert rows == {1: (datetime(2026, 2, 24, 1), 0.9), 2: (datetime(2026, 2, 23, 3), 0.4),
+                        3: (datetime(2026, 2, 24, 2), 0.2)}
+
+
+def test_rescore_merge_job_continues_from_its_table(spark):
+    data, base = folder("sf0.001"), work_folder(spark, "results-twice")
     score = read_table(spark, data, "score_requests")
-    assert merged.count() == score.select("impression_id").distinct().count()
     latest = score.groupBy("impression_id").agg(F.max("received_at").alias("received_at"))
-    assert merged.select("impression_id", "received_at").exceptAll(latest).count() == 0
+    for _ in range(2):
+        merged = scoring.rescore_merge_results(spark, data, base)
+        assert merged.count() == score.select("impression_id").distinct().count()
+        assert merged.select("impression_id", "received_at").exceptAll(latest).count() == 0
+
+
+def test_json_files_to_scored_csv_twice_into_one_output(spark):
+    # The request lines of the test table, landed as files.
+    data, base = folder("sf0.001"), work_folder(spark, "json-files")
+    for kind, prefix in (("train", landed.TRAIN_PREFIX), ("score", landed.SCORE_PREFIX)):
+        lines_under(read_table(spark, data, "request_lines"), prefix).select("line").coalesce(2).write.text(f"{base}/{kind}")
+    landed.train_from_landed(spark, data, f"{base}/bundle", landing=f"{base}/train", grid={"regParam": [0.01, 0.1]})
+    good, _ = split_lines(lines_under(read_table(spark, data, "request_lines"), landed.SCORE_PREFIX))
+    for run in (1, 2):
+        scored = landed.score_landed_json(spark, data, f"{base}/bundle", f"{base}/scores", landing=f"{base}/score")
+        finished = versions(spark, f"{base}/scores", "csv/_SUCCESS")
+        assert len(finished) == run
+        assert read_csv_text(spark, f"{finished[-1]}/csv").count() == scored.count() == good.count()
+
+
+def test_encoders_are_saved_again_into_one_folder(spark):
+    path = work_folder(spark, "encoders-twice")
+    first = [features.save_and_reload_encoders(spark, folder("sf0.001"), path).count() for _ in range(2)]
+    assert first[0] == first[1] > 0 and len(versions(spark, path, "settings/_SUCCESS")) == 2

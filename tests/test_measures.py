@@ -138,14 +138,18 @@ def test_frequent_users_within_bounds(spark, scale):
         assert abs(estimate - exact[user]) <= 0.0005 * total
 
 
-def test_frequent_values_small_capacity_keeps_error_bound(spark):
-    # Made-up skewed column: one value holds a third of the rows.
-    values = ["hot"] * 300 + [f"v{i % 40}" for i in range(600)] + [None] * 10
-    df = spark.createDataFrame([(v,) for v in values], "user string").repartition(5)
-    got = {r.user: r.rows for r in sketches.frequent_values(df, "user", min_share=0.05, max_share=0.001,
-                                                             capacity=50).collect()}
-    bound = len(values) / 51 / 2 + 0.5
-    assert abs(got["hot"] - 300) <= bound
+def test_frequent_values_of_a_column_wider_than_the_sketch(spark):
+    # Made-up column: a few values hold 0.2 % of the rows each, 300,000 others one row each.
+    df = spark.range(400_000).repartition(7).select(
+        F.when(F.col("id") % 4 == 0, F.concat(F.lit("hot"), (F.col("id") % 97).cast("string"))).otherwise(F.col("id").cast("string")).alias("user"))
+    total, got = 400_000, {r.user: r.rows for r in sketches.frequent_values(df, "user", tracked=20_000).collect()}
+    assert set(got) == {f"hot{i}" for i in range(97)}
+    assert all(abs(n - total / 4 / 97) <= 0.0005 * total for n in got.values())
+
+
+def test_an_empty_user_counts_as_one(spark):
+    df = spark.createDataFrame([("p", u) for u in ("", "a", "b", None, "a")], "publisher string, user string")
+    assert [tuple(r) for r in sketches.approx_distinct_by(df, "publisher", "user").collect()] == [("p", 5, 3)]
 
 
 def test_sum_before_matches_running_sum(spark):

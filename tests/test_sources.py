@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from collections import Counter
 from datetime import timezone
 
@@ -11,45 +10,63 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.plans import landed, rules, scoring
-from clickcast.session import work_folder
-from clickcast.sources.csv_export import read_csv_text, write_csv
+from clickcast.session import versions, work_folder
+from clickcast.sources.csv_export import flatten_nested, read_csv_text, write_csv
 from clickcast.sources.json_lines import read_landed_files, split_lines
 from clickcast.sources.schema import REQUEST_FIELDS, MissingColumnError, project_training_columns
 from clickcast.sources.tables import read_table
 from tests.conftest import folder
 
 
+class Number(str):
+    """A JSON number as written."""
+
+
 def _as_text(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return None
+    if value is None or isinstance(value, str):
+        return value if value is None else str(value)
     return json.dumps(value)
 
 
 def python_parse(line):
     """Reference parse of one line: a dict of the ten fields, or None for a bad line."""
     try:
-        obj = json.loads(line.strip(), parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(line.strip(), parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)),
+                         parse_int=Number, parse_float=Number)
     except (ValueError, json.JSONDecodeError):
         return None
     if not isinstance(obj, dict):
         return None
-    label = obj.get("label")
-    if label is not None and not isinstance(label, bool):
-        return None
-    size = obj.get("size")
-    if size is not None:
-        if not isinstance(size, list):
-            return None
-        size = tuple(_as_text(v) for v in size)
     row = {f: _as_text(obj.get(f)) for f in REQUEST_FIELDS if f not in ("size", "label")}
-    row["size"], row["label"] = size, label
+    size, label = obj.get("size"), obj.get("label")
+    row["size"] = tuple(_as_text(v) for v in size) if isinstance(size, list) else None
+    row["label"] = label if isinstance(label, bool) else None
     return row
 
 
+# Made-up lines on both sides of the rule for good ones.
+EDGE_LINES = [
+    "{'os':'a'}", '{"os":"a"} junk', '{"os":"a"}{"os":"b"}', '{"os":"a"},{"os":"b"}', '{"os":"a"},"x":{}', '{"os":"a"}],[{}',
+    '{"os":NaN}', '{"label":"yes","os":"a"}', '{"size":"320x480","os":"a"}', '{"os":1.50,"user":1e5,"size":[1.0,-2]}',
+    '{"os":"say \\"5\\", 6","user":"7, 8","publisher":-0.10}', '  {"os":"a"}\t', '{"os":"a\\\\","user":12}', "{}", "null", "[]", "",
+    '{"os":"' + "x 1 " * 20000 + '","user":3}', '{"os":{"a":1}}', '{"other":{"os":[1,{"b":2}]},"os":"c"}',
+]
+
+
+def test_edge_lines_follow_the_rule_for_good_ones(spark):
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(EDGE_LINES)], "source_file string, line_no long, line string")
+    requests, quarantine = split_lines(df)
+    good = {r.line_no: r for r in requests.collect()}
+    want = {i: parsed for i, line in enumerate(EDGE_LINES) if (parsed := python_parse(line)) is not None}
+    assert set(good) == set(want)
+    assert {r.line_no for r in quarantine.collect()} == set(range(len(EDGE_LINES))) - set(want)
+    for i, row in want.items():
+        if isinstance(json.loads(EDGE_LINES[i]).get("os"), dict):
+            continue  # an object in a text field is its JSON text, whose spacing may differ
+        got = {f: tuple(good[i][f]) if f == "size" and good[i][f] is not None else good[i][f] for f in REQUEST_FIELDS}
+        assert got == row, EDGE_LINES[i][:60]
+
+
 def test_parsing_matches_python_json(spark):
     lines = read_table(spark, folder("sf0.01"), "request_lines")
     requests, quarantine = split_lines(lines)
@@ -98,31 +115,36 @@ def test_landed_files_read_back_as_numbered_lines(spark):
 
     got = numbered_lines(files, "source_file", "value")
     assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
-    assert read_landed_files(spark, base).count() == lines.count()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")  # several splits a file
+    try:
+        landed_lines = read_landed_files(spark, base)
+        texts = landed_lines.select("line_no", "line")
+        assert spark.read.option("recursiveFileLookup", "true").text(base).rdd.getNumPartitions() > 3
+        assert texts.exceptAll(lines.select("line_no", "line")).count() == 0 and texts.count() == lines.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_csv_export_round_trip(spark):
-    out = work_folder(spark, "csv")
+def test_csv_export_keeps_every_value(spark):
     score = read_table(spark, folder("odd"), "score_requests")
+    out = work_folder(spark, "csv")
     write_csv(score.repartition(3), out)
-    write_csv(score.repartition(4), out, mode="overwrite")
-    files = [f for f in os.listdir(out) if f.endswith(".csv")] if os.path.isdir(out) else None
-    if files is not None:
-        assert len(files) == 4
     back = read_csv_text(spark, out)
     assert back.columns == score.columns
-    assert back.count() == score.count()
-    text = score.select(F.col("impression_id").cast("string"), F.trim("city").alias("city"))
-    back_text = back.select("impression_id", F.coalesce("city", F.lit("")).alias("city"))
-    text = text.select("impression_id", F.coalesce("city", F.lit("")).alias("city"))
-    assert text.exceptAll(back_text).count() == 0
+    typed = back.select(*[F.col(c).cast(t if not t.startswith(("array", "struct")) else "string").alias(c) for c, t in score.dtypes])
+    flat = flatten_nested(score)
+    texts = [c for c, t in flat.dtypes if t == "string"]
+    plain = lambda df: df.withColumns({c: F.coalesce(F.trim(c), F.lit("")) for c in texts})  # as the writer trims them
+    assert plain(typed).exceptAll(plain(flat)).count() == 0 == plain(flat).exceptAll(plain(typed)).count()
 
 
-def test_export_job_reads_back_same_rows(spark):
-    back = scoring.export_scores_csv(spark, folder("sf0.01"))
-    score = read_table(spark, folder("sf0.01"), "score_requests")
-    assert back.count() == score.count()
-    assert dict(back.dtypes) == {c: "string" for c in score.columns}
+def test_a_second_export_takes_the_place_of_the_first(spark):
+    out = work_folder(spark, "export-twice")
+    score = read_table(spark, folder("sf0.001"), "score_requests")
+    for _ in range(2):
+        back = scoring.export_scores_csv(spark, folder("sf0.001"), out)
+        assert back.count() == score.count()
+        assert dict(back.dtypes) == {c: "string" for c in score.columns}
 
 
 def test_project_training_columns_names_missing_field(spark):
@@ -143,7 +165,7 @@ def test_ingest_job_counts_every_line(spark):
     data = folder("sf0.01")
     out = work_folder(spark, "ingest-test")
     requests = landed.ingest_request_lines(spark, data, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(f"{versions(spark, out, 'quarantine/_SUCCESS')[-1]}/quarantine")
     assert requests.count() + quarantine.count() == read_table(spark, data, "request_lines").count()
 
 
