@@ -4,23 +4,24 @@ An :class:`Encoder` holds a vocabulary table, its layout (nine rows, kept on
 the driver) and the cleaning options. Each feature value is looked up in its
 vocabulary with a left join, so no vocabulary is ever collected: a small
 vocabulary (checked against ``broadcast_limit`` values) is broadcast and the
-lookup is map-side; a larger one, such as a wide ``user`` field, is a shuffle
-join, whose hot keys adaptive execution splits. Values that are null or absent
-from the vocabulary take the feature's extra index ``k``.
+lookup is map-side. Of a larger one, such as a wide ``user`` field, only the
+most frequent values are broadcast; the other rows are looked up with a
+shuffle join, so a value that holds many rows never gathers them in one task.
+Values that are null or absent from the vocabulary take the feature's extra
+index ``k``.
 
 A request's active slots are ``offset + index`` per feature, ascending. The
-MLlib vector is built from the index columns by a one-hot encoder (fitted from
-column metadata, without a pass over the data) and a vector assembler.
+MLlib vector is built from them without naming each slot in its metadata, so
+plans stay small however wide the vocabularies are.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,30 +32,44 @@ from clickcast.sources.schema import FEATURE_FIELDS
 
 BROADCAST_LIMIT = 200_000
 VALUE_PREFIX = "_f_"
+FOUND = "_found"
 
 
-def _spread_nulls_join(rows: DataFrame, vocab: DataFrame, key: str, row_columns: list[str]) -> DataFrame:
-    """Left shuffle join on ``key`` in which null keys are spread over all reducers.
+def _look_up_wide(rows: DataFrame, entries: DataFrame, key: str, limit: int, row_columns: list[str]) -> DataFrame:
+    """Add ``FOUND`` from ``entries`` with more than ``limit`` values, for the rows' ``key``.
 
-    A null value never matches, so instead of all sharing one hash partition
-    the null rows join on (true, a hash of the row), which the vocabulary side
-    (always false) cannot match. Hot non-null values are left to adaptive
-    execution's skew handling.
+    The first ``limit`` values by rank are the frequent ones: they are
+    broadcast. The rest needs a shuffle join, in which rows that have their
+    answer, and null values, take part under a hash of the whole row, which
+    spreads them over all reducers and matches nothing.
     """
+    frequent = entries.where(F.col("idx") < limit).drop("idx")
+    rare = entries.where(F.col("idx") >= limit).select(
+        F.col(key).alias("_jk"), F.lit(False).alias("_done"), F.col(FOUND).alias("_rare"))
+    rows = rows.join(F.broadcast(frequent), key, "left")
     kinds = {f.name: f.dataType for f in rows.schema.fields}
     hashable = [c for c in row_columns if c in kinds and not isinstance(kinds[c], T.MapType)] or [key]
-    spread = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(f"`{c}`") for c in hashable]).cast("string"))
-    left = rows.withColumns({"_jk": F.coalesce(spread, F.col(key)), "_jnull": F.col(key).isNull()})
-    right = vocab.withColumnRenamed(key, "_jk").withColumn("_jnull", F.lit(False))
-    return left.join(right, ["_jk", "_jnull"], "left").drop("_jk", "_jnull")
+    done = F.col(key).isNull() | F.col(FOUND).isNotNull()
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in hashable]).cast("string")
+    left = rows.withColumns({"_done": done, "_jk": F.when(done, spread).otherwise(F.col(key))})
+    return left.join(rare, ["_jk", "_done"], "left").withColumn(FOUND, F.coalesce(FOUND, "_rare")).drop(
+        "_jk", "_done", "_rare")
 
 
-def index_column(feature: str) -> str:
-    return f"{feature}_idx"
+def slot_vector(slots: Column, width: int) -> Column:
+    """The sparse MLlib vector of length ``width`` with a one in each of the ascending ``slots``.
 
+    MLlib offers no function from indexes to a sparse vector; reading the
+    vector's fields from JSON does it inside the JVM.
+    """
+    fields = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), slots.alias("indices"),
+                      F.transform(slots, lambda _: F.lit(1.0)).alias("values"))
+    schema = T.StructType([T.StructField("v", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(fields.alias("v"))), schema)["v"]
 
-def vector_column(feature: str) -> str:
-    return f"{feature}_vec"
+
+def index_column(feature: str) -> str:
+    return f"{feature}_idx"
 
 
 @dataclass
@@ -66,7 +81,6 @@ class Encoder:
     features: tuple[str, ...] = FEATURE_FIELDS
     options: CleaningOptions = DEFAULT_OPTIONS
     broadcast_limit: int = BROADCAST_LIMIT
-    _assembler: PipelineModel | None = field(default=None, repr=False)
 
     @classmethod
     def fit(cls, df: DataFrame, features=FEATURE_FIELDS, options: CleaningOptions = DEFAULT_OPTIONS,
@@ -102,30 +116,34 @@ class Encoder:
         return spark.createDataFrame(rows, "feature string, position int, k int, width int, offset int")
 
     # Lookup -----------------------------------------------------------------
-    def index(self, df: DataFrame, cleaned: bool = False, keep_values: bool = False) -> DataFrame:
-        """Add ``<feature>_idx`` (int) for each feature; every input column is kept.
+    def look_up(self, df: DataFrame, table: DataFrame, column: str, absent: dict, names: dict,
+                cleaned: bool = False) -> DataFrame:
+        """Add each feature's ``column`` of ``table`` under ``names[feature]``; every input column is kept.
 
-        With ``cleaned=True`` the feature columns already hold cleaned values.
+        ``table`` has a row for each vocabulary value. Null and unseen values
+        get ``absent[feature]``. With ``cleaned=True`` the feature columns
+        already hold cleaned values.
         """
         if cleaned:
             out = df.withColumns({VALUE_PREFIX + f: F.col(f"`{f}`").cast("string") for f in self.features})
         else:
             out = with_feature_values(df, self.features, self.options, VALUE_PREFIX)
         for f in self.features:
-            k = int(self.layout_of(f)["k"])
             key = VALUE_PREFIX + f
-            looked_up = self.vocabulary.where(F.col("feature") == F.lit(f)).select(
-                F.col("value").alias(key), F.col("idx").alias(index_column(f))
-            )
-            if k <= self.broadcast_limit:
-                out = out.join(F.broadcast(looked_up), key, "left")
+            entries = table.where(F.col("feature") == F.lit(f)).select(
+                F.col("value").alias(key), "idx", F.col(column).alias(FOUND))
+            if int(self.layout_of(f)["k"]) <= self.broadcast_limit:
+                out = out.join(F.broadcast(entries.drop("idx")), key, "left")
             else:
-                out = _spread_nulls_join(out, looked_up, key, df.columns)
-            out = out.withColumn(index_column(f), F.coalesce(F.col(index_column(f)), F.lit(k)).cast("int"))
-        if not keep_values:
-            out = out.drop(*[VALUE_PREFIX + f for f in self.features])
+                out = _look_up_wide(out, entries, key, self.broadcast_limit, df.columns)
+            out = out.withColumn(names[f], F.coalesce(F.col(FOUND), F.lit(absent[f]))).drop(FOUND, key)
         return out
 
+    def index(self, df: DataFrame, cleaned: bool = False) -> DataFrame:
+        """Add ``<feature>_idx`` (int) for each feature; every input column is kept."""
+        sizes = {f: int(self.layout_of(f)["k"]) for f in self.features}
+        return self.look_up(df, self.vocabulary, "idx", sizes, {f: index_column(f) for f in self.features}, cleaned)
+
     def slots_column(self):
         """Active positions of the encoded vector, ascending (offsets grow by feature)."""
         return F.array(*[
@@ -140,50 +158,20 @@ class Encoder:
             *[index_column(f) for f in self.features]
         )
 
-    # Vectors ----------------------------------------------------------------
-    def _with_index_metadata(self, indexed: DataFrame) -> DataFrame:
-        tagged = {}
-        for f in self.features:
-            size = int(self.layout_of(f)["width"])
-            meta = {"ml_attr": {"type": "nominal", "num_vals": size, "name": index_column(f)}}
-            tagged[index_column(f)] = F.col(index_column(f)).cast("double").alias(index_column(f), metadata=meta)
-        return indexed.withColumns(tagged)
-
-    def assembler(self) -> PipelineModel:
-        """One-hot encoder (no level dropped) and assembler, fitted from metadata only."""
-        if self._assembler is None:
-            spark = self.vocabulary.sparkSession
-            empty = spark.createDataFrame([], ", ".join(f"`{index_column(f)}` int" for f in self.features))
-            sample = self._with_index_metadata(empty)
-            onehot = OneHotEncoder(
-                inputCols=[index_column(f) for f in self.features],
-                outputCols=[vector_column(f) for f in self.features],
-                dropLast=False,
-            ).fit(sample)
-            assemble = VectorAssembler(inputCols=[vector_column(f) for f in self.features], outputCol="features")
-            self._assembler = PipelineModel(stages=[onehot, assemble])
-        return self._assembler
-
     def vectors(self, df: DataFrame, cleaned: bool = False) -> DataFrame:
-        """Add the sparse ``features`` vector; temporary index and vector columns are dropped."""
-        indexed = self._with_index_metadata(self.index(df, cleaned))
-        out = self.assembler().transform(indexed)
-        return out.drop(*[index_column(f) for f in self.features], *[vector_column(f) for f in self.features])
-
-    def use_assembler(self, model: PipelineModel) -> "Encoder":
-        self._assembler = model
-        return self
+        """Add the sparse ``features`` vector; every input column is kept."""
+        return self.index(df, cleaned).withColumn("features", slot_vector(self.slots_column(), self.width)).drop(
+            *[index_column(f) for f in self.features])
 
     # Persistence --------------------------------------------------------------
     def save(self, path: str) -> str:
-        """Write vocabulary, assembler and settings as a new version under ``path``.
+        """Write vocabulary and settings as a new version under ``path``.
 
         The settings come last and mark the version as complete.
         """
         spark = self.vocabulary.sparkSession
         target = new_version(spark, path)
         self.vocabulary.write.parquet(f"{target}/vocabulary")
-        self.assembler().write().save(f"{target}/assembler")
         settings = {"features": list(self.features), "options": self.options.as_dict(),
                     "broadcast_limit": self.broadcast_limit}
         spark.createDataFrame([(json.dumps(settings),)], "settings string").write.text(f"{target}/settings")
@@ -196,8 +184,7 @@ class Encoder:
         if not saved:
             raise FileNotFoundError(f"no complete encoder at {path}")
         settings = json.loads(spark.read.text(f"{saved[-1]}/settings").first().value)
-        encoder = cls.from_vocabulary(
+        return cls.from_vocabulary(
             spark.read.parquet(f"{saved[-1]}/vocabulary"), tuple(settings["features"]),
             CleaningOptions(**settings["options"]), settings["broadcast_limit"],
         )
-        return encoder.use_assembler(PipelineModel.load(f"{saved[-1]}/assembler"))

@@ -33,9 +33,9 @@ def sum_before(df: DataFrame, group: str, order: str, value: str, out: str) -> D
 
     ``order`` must be unique within a group. The rows are range-partitioned
     on (group, order) and checkpointed; each partition takes running sums of
-    its own rows, and a table of per-partition totals (partitions x groups
-    rows) supplies what earlier partitions hold. No group is gathered into
-    one task, however many distinct values it has.
+    its own rows. Only the first group of a partition can have begun in an
+    earlier one, so the sums carried over are at most one row a partition. No
+    group is gathered into one task, however many distinct values it has.
     """
     checkpoint_root(df.sparkSession)
     parted = (
@@ -46,13 +46,13 @@ def sum_before(df: DataFrame, group: str, order: str, value: str, out: str) -> D
     totals = parted.groupBy("_part", group).agg(F.sum(value).alias("_total"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(
-        totals.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0.0))).drop("_total")
+        totals.withColumn("_offset", F.sum("_total").over(earlier)).where(F.col("_offset") != 0).drop("_total")
     )
     inside = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         parted.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0.0)))
-        .join(offsets, ["_part", group])
-        .withColumn(out, F.col("_offset") + F.col("_inside"))
+        .join(offsets, ["_part", group], "left")
+        .withColumn(out, F.coalesce("_offset", F.lit(0.0)) + F.col("_inside"))
         .drop("_part", "_inside", "_offset")
     )
 
@@ -70,6 +70,15 @@ def auc_from_counts(counts: DataFrame, group: str, score: str) -> DataFrame:
     )
 
 
+def probability_auc(scored: DataFrame, group: str) -> DataFrame:
+    """Exact, unweighted ROC AUC per ``group`` of ``probability`` against ``label``; null when a class is absent.
+
+    Rows without a probability or a label do not count.
+    """
+    counts = score_counts(scored.where(F.col("probability").isNotNull()), group, "probability", "label")
+    return auc_from_counts(counts, group, "probability")
+
+
 def feature_rate_scores(df: DataFrame, features=FEATURE_FIELDS,
                         options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Per feature and distinct score: positives and negatives, where each row scores

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clickcast.functions import rules
 from clickcast.operators.cleaning import DEFAULT_OPTIONS, CleaningOptions, cleaned_feature
-from clickcast.operators.encoding import VALUE_PREFIX, index_column
+from clickcast.operators.encoding import index_column
+from clickcast.operators.evaluation import sum_before
 from clickcast.operators.vocabulary import feature_value_pairs
 from clickcast.sources.schema import FEATURE_FIELDS, REQUEST_FIELDS
 
@@ -158,11 +159,11 @@ def feature_drift(train: DataFrame, score: DataFrame, features=FEATURE_FIELDS,
 
 def unseen_rates(encoder, score: DataFrame) -> DataFrame:
     """Per feature: scoring rows, rows with null cleaned value, rows unseen in training, and their rate."""
-    indexed = encoder.index(score, keep_values=True)
+    indexed = encoder.index(score)
     parts = []
     for f in encoder.features:
         k = int(encoder.layout_of(f)["k"])
-        value = F.col(VALUE_PREFIX + f)
+        value = cleaned_feature(f, encoder.options)
         parts.append(F.struct(
             F.lit(f).alias("feature"),
             value.isNull().alias("is_null"),
@@ -174,3 +175,27 @@ def unseen_rates(encoder, score: DataFrame) -> DataFrame:
         F.count_if("is_null").cast("bigint").alias("null_rows"),
         F.count_if("is_unseen").cast("bigint").alias("unseen_rows"),
     ).withColumn("rate", (F.col("null_rows") + F.col("unseen_rows")) / F.col("rows"))
+
+
+def cell_ctr(df: DataFrame, min_rows: int) -> DataFrame:
+    """Click rate per publisher and creative size; null where a cell has fewer than ``min_rows`` rows."""
+    cells = df.groupBy("publisher", rules.size_token("size").alias("size")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("label").alias("labelled"), F.count_if("label").alias("clicks"))
+    return cells.withColumn("ctr", F.when(F.col("rows") >= min_rows, F.try_divide("clicks", "labelled")))
+
+
+def exposure_ctr(df: DataFrame) -> DataFrame:
+    """Click rate by how many requests of a device came before.
+
+    All rows of one user and request id are one exposure, at their earliest
+    arrival; it is clicked if any of them is. Exposures are numbered across
+    partitions, so a device that holds a large share of them is no single
+    task's work.
+    """
+    exposures = df.where(F.col("user").isNotNull()).groupBy("user", "impression_id").agg(
+        F.min("received_at").alias("at"), F.max("label").alias("clicked"))
+    ordered = exposures.select("user", "clicked", F.struct("at", "impression_id").alias("at"), F.lit(1.0).alias("one"))
+    numbered = sum_before(ordered, "user", "at", "one", "before")
+    return numbered.groupBy((F.col("before") + 1).cast("bigint").alias("exposure")).agg(
+        F.count(F.lit(1)).alias("users"), F.count("clicked").alias("labelled"), F.count_if("clicked").alias("clicks"),
+    ).withColumn("ctr", F.try_divide("clicks", "labelled"))

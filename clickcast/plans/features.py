@@ -116,21 +116,16 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's assembled vector: full width and the nine active slots, ascending."""
     ads = _ads(spark, folder)
     encoder = Encoder.fit(ads)
-    return _vector_slots(encoder.vectors(ads), encoder).select("impression_id", "width", "slots")
+    return _vector_slots(encoder.vectors(ads)).select("impression_id", "width", "slots")
 
 
 ASSEMBLE_FEATURES_SQL = encoded_sql("ad_requests", ["impression_id", "full_width AS width", _SLOTS])
 
 
-def _vector_slots(vectors: DataFrame, encoder: Encoder) -> DataFrame:
-    """Width and active positions read from the real MLlib vectors (sparse or dense storage)."""
+def _vector_slots(vectors: DataFrame) -> DataFrame:
+    """Width and active positions read from the real MLlib vectors."""
     v = F.unwrap_udt(F.col("features"))
-    dense_slots = F.filter(
-        F.sequence(F.lit(0), F.lit(encoder.width - 1)), lambda i: F.get(v["values"], i) != 0.0
-    )
-    active = F.when(v["type"] == 0, v["indices"]).otherwise(dense_slots)
-    size = F.when(v["type"] == 0, v["size"]).otherwise(F.size(v["values"]))
-    return vectors.withColumns({"width": size.cast("int"), "slots": active})
+    return vectors.withColumns({"width": v["size"], "slots": v["indices"]})
 
 
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +133,7 @@ def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     ads = _ads(spark, folder)
     encoder = Encoder.fit(ads)
     vectors = encoder.vectors(ads)
-    return _vector_slots(vectors, encoder).select(
+    return _vector_slots(vectors).select(
         "impression_id", rules.label_to_double("label").alias("label"), "width", "slots"
     )
 
@@ -170,7 +165,7 @@ def save_and_reload_encoders(spark: SparkSession, folder: str, path: str | None
     encoder.save(target)
     other = spark.newSession()
     reloaded = Encoder.load(other, target)
-    after = _vector_slots(reloaded.vectors(read_table(other, folder, SCORE_REQUESTS)), reloaded)
+    after = _vector_slots(reloaded.vectors(read_table(other, folder, SCORE_REQUESTS)))
     after = after.select("impression_id", "slots")
     if verify:
         before = encoder.slots(read_table(spark, folder, SCORE_REQUESTS)).select("impression_id", "slots")

@@ -1,14 +1,15 @@
 """Click model: weighted logistic regression over the encoded requests, and its bundle.
 
-A bundle is everything scoring needs: the vocabulary table, the cleaning
-options, and one MLlib ``PipelineModel`` (one-hot encoder, assembler, fitted
-logistic regression). It is saved as a folder::
+A bundle is everything scoring needs: the vocabulary table with the model's
+coefficient of every value, and a few settings. It is saved as a folder::
 
-    <path>/parts-<run>/vocabulary   parquet (feature, value, n, idx)
-    <path>/parts-<run>/settings     json, one row (options, features, run)
-    <path>/parts-<run>/model        MLlib PipelineModel
+    <path>/parts-<run>/vocabulary   parquet (feature, value, n, idx, coefficient)
+    <path>/parts-<run>/settings     json, one row (options, features, intercept, coefficients of extra slots)
     <path>/tuning-<run>             parquet, one row per candidate, written last
 
+Scoring looks up nine coefficients a row and adds them, so it needs neither
+vectors nor the coefficients of all values in every task.
+
 Runs are named by their start time, so they sort in time order. A run's
 committed ``tuning-<run>`` table is its completion marker; loading takes the
 latest complete run. Saving never removes or rewrites anything, so an
@@ -22,10 +23,10 @@ import time
 import uuid
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,30 +92,39 @@ class TrainingSet:
         self.encoder.vocabulary.unpersist()
 
 
+def require_both_classes(counts: dict) -> None:
+    """Fail clearly when the counted labels (see ``class_counts``) cannot train a model."""
+    if counts["positives"] == 0 or counts["negatives"] == 0:
+        raise TrainingDataError(
+            "training needs labelled rows of both classes; found "
+            f"{counts['positives']} positive and {counts['negatives']} negative rows "
+            f"({counts['null_labels']} rows with null label excluded)"
+        )
+
+
 def training_set(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptions = DEFAULT_OPTIONS,
                  broadcast_limit: int = BROADCAST_LIMIT, min_count: int | None = None,
-                 max_categories: int | None = None, keep: tuple[str, ...] = ()) -> TrainingSet:
+                 max_categories: int | None = None, keep: tuple[str, ...] = (),
+                 learn_from_unlabelled: bool = False) -> TrainingSet:
     """Fit vocabularies on rows with a label, encode them and weight the classes.
 
     Fails clearly when a request field is missing, or when the labelled rows
     are empty or hold a single class. Null labels are excluded and counted.
     ``keep`` names extra input columns (such as a request id) to carry along.
+    With ``learn_from_unlabelled`` rows without a label still count for the
+    vocabularies and the class ratio.
     """
     require_columns(raw, REQUEST_FIELDS)
     counts = class_counts(raw).first().asDict()
-    if counts["positives"] == 0 or counts["negatives"] == 0:
-        raise TrainingDataError(
-            "training needs labelled rows of both classes; found "
-            f"{counts['positives']} positive and {counts['negatives']} negative rows "
-            f"({counts['null_labels']} rows with null label excluded)"
-        )
+    require_both_classes(counts)
     labelled = raw.where(F.col("label").isNotNull()).select(
         *[F.col(f"`{c}`") for c in (*keep, *REQUEST_FIELDS)]
     )
-    encoder = Encoder.fit(labelled, features, options, min_count=min_count, max_categories=max_categories,
-                          broadcast_limit=broadcast_limit)
-    # The share of negatives among kept rows, from the counts already taken.
-    ratio = counts["negatives"] / (counts["negatives"] + counts["positives"])
+    encoder = Encoder.fit(raw if learn_from_unlabelled else labelled, features, options, min_count=min_count,
+                          max_categories=max_categories, broadcast_limit=broadcast_limit)
+    # The share of negatives, from the counts already taken.
+    ratio = counts["ratio"] if learn_from_unlabelled else (
+        counts["negatives"] / (counts["negatives"] + counts["positives"]))
     weighted = with_class_weights(
         labelled.withColumn(LABEL_VALUE, rules.label_to_double(F.col("label"))), LABEL_VALUE, WEIGHT, ratio
     )
@@ -124,68 +134,94 @@ def training_set(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptio
     return TrainingSet(encoder, rows, counts)
 
 
+PARTS = "_part_"
+PROBABILITY = "_probability"
+
+
 @dataclass
 class ClickBundle:
-    """Encoder plus fitted logistic regression: what scoring needs."""
+    """Encoder, the coefficient of each vocabulary value and extra slot, and the intercept.
+
+    ``classifier`` is the MLlib model they come from; a loaded bundle has none.
+    """
 
     encoder: Encoder
-    classifier: LogisticRegressionModel
+    coefficients: DataFrame
+    extra: dict[str, float]
+    intercept: float
+    classifier: LogisticRegressionModel | None = None
     tuning: DataFrame | None = None
 
-    @property
-    def options(self) -> CleaningOptions:
-        return self.encoder.options
+    @classmethod
+    def of_fit(cls, encoder: Encoder, model: LogisticRegressionModel, tuning: DataFrame | None = None) -> "ClickBundle":
+        """The bundle of a fitted model; only coefficients other than zero leave the driver."""
+        spark = encoder.vocabulary.sparkSession
+        values = model.coefficients.toArray()
+        slots = np.flatnonzero(values)
+        weights = spark.createDataFrame(
+            pd.DataFrame({"slot": slots.astype("int32"), "coefficient": values[slots]}), "slot int, coefficient double")
+        offsets = F.broadcast(encoder.layout_frame().select("feature", "offset"))
+        table = encoder.vocabulary.join(offsets, "feature").withColumn("slot", F.col("offset") + F.col("idx"))
+        table = table.join(weights, "slot", "left").select(
+            "feature", "value", "n", "idx", F.coalesce("coefficient", F.lit(0.0)).alias("coefficient"))
+        extra = {r["feature"]: float(values[r["offset"] + r["k"]]) for r in encoder.layout}
+        return cls(encoder, table.persist(), extra, float(model.intercept), model, tuning)
+
+    def explain(self, df: DataFrame, out: str = PROBABILITY) -> DataFrame:
+        """Add ``PARTS + feature``, the coefficient of each feature's value, and ``out``, the click probability.
+
+        The probability is the logistic function of the intercept plus these
+        numbers. Rows keep their multiplicity.
+        """
+        names = {f: PARTS + f for f in self.encoder.features}
+        explained = self.encoder.look_up(df, self.coefficients, "coefficient", self.extra, names)
+        score = F.lit(self.intercept)
+        for name in names.values():
+            score = score + F.col(name)
+        return explained.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-score)))
 
-    def pipeline(self) -> PipelineModel:
-        stages = list(self.encoder.assembler().stages) + [self.classifier]
-        return PipelineModel(stages=stages)
+    def with_probability(self, df: DataFrame, out: str = "probability") -> DataFrame:
+        """Add ``out``, the probability of a click; every other input column is kept."""
+        return self.explain(df, out).drop(*[PARTS + f for f in self.encoder.features])
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` (of a click, a double) and ``prediction`` (1.0 / 0.0).
-
-        Every input column is kept; rows keep their multiplicity.
-        """
-        vectors = self.encoder.vectors(df)
-        scored = self.classifier.transform(vectors)
-        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop(
-            "features", "rawPrediction"
-        )
+        """Add ``probability`` (of a click) and ``prediction`` (1.0 / 0.0)."""
+        return self.with_probability(df).withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
     # Persistence --------------------------------------------------------------
     def save(self, path: str, tuning: DataFrame | None = None) -> str:
-        """Save under ``path``; the tuning table is written last as completion marker."""
+        """Save under ``path`` and return the run's name; the tuning table comes last, as completion marker."""
         spark = self.encoder.vocabulary.sparkSession
         run = f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
         parts = f"{path}/parts-{run}"
-        self.encoder.vocabulary.write.parquet(f"{parts}/vocabulary")
+        self.coefficients.write.parquet(f"{parts}/vocabulary")
         settings = {
             "run": run,
             "features": list(self.encoder.features),
             "options": self.encoder.options.as_dict(),
             "broadcast_limit": self.encoder.broadcast_limit,
+            "intercept": self.intercept,
+            "extra": self.extra,
         }
         spark.createDataFrame([(json.dumps(settings),)], "settings string").write.text(f"{parts}/settings")
-        self.pipeline().write().save(f"{parts}/model")
         table = tuning if tuning is not None else self.tuning
         if table is None:
             table = spark.createDataFrame([], TUNING_SCHEMA)
         table.withColumn("run", F.lit(run)).write.parquet(f"{path}/tuning-{run}")
-        return path
+        return run
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickBundle":
+        """The latest complete bundle under ``path``."""
         run = latest_run(spark, path)
         if run is None:
             raise BundleNotFoundError(f"no complete click-model bundle at {path}")
-        tuning = spark.read.parquet(f"{path}/tuning-{run}")
         parts = f"{path}/parts-{run}"
         settings = json.loads(spark.read.text(f"{parts}/settings").first().value)
-        options = CleaningOptions(**settings["options"])
-        vocab = spark.read.parquet(f"{parts}/vocabulary")
-        encoder = Encoder.from_vocabulary(vocab, tuple(settings["features"]), options, settings["broadcast_limit"])
-        model = PipelineModel.load(f"{parts}/model")
-        encoder.use_assembler(PipelineModel(stages=model.stages[:-1]))
-        return cls(encoder, model.stages[-1], tuning.drop("run"))
+        table = spark.read.parquet(f"{parts}/vocabulary")
+        encoder = Encoder.from_vocabulary(table.drop("coefficient"), tuple(settings["features"]),
+                                          CleaningOptions(**settings["options"]), settings["broadcast_limit"])
+        return cls(encoder, table, settings["extra"], settings["intercept"], tuning=tuning_table(spark, path))
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:
@@ -215,7 +251,7 @@ def tuning_table(spark: SparkSession, path: str) -> DataFrame:
 def fit_bundle(train: TrainingSet, **params) -> ClickBundle:
     """One weighted logistic-regression fit (defaults: ``DEFAULT_FIT``)."""
     model = logistic_regression(**params).fit(train.rows)
-    return ClickBundle(train.encoder, model)
+    return ClickBundle.of_fit(train.encoder, model)
 
 
 def quick_bundle(raw: DataFrame, features=FEATURE_FIELDS, options: CleaningOptions = DEFAULT_OPTIONS,
@@ -244,8 +280,8 @@ def score_requests(bundle: ClickBundle, raw: DataFrame) -> DataFrame:
     """
     scoring = drop_label(raw)
     require_columns(scoring, bundle.encoder.features)
-    predicted = bundle.predict(scoring)
+    predicted = bundle.with_probability(scoring, PROBABILITY)
     flagged = predicted.select(
-        rules.prediction_to_boolean(F.col("prediction")).alias("Label"), *[F.col(f"`{c}`") for c in scoring.columns]
+        (F.col(PROBABILITY) > 0.5).alias("Label"), *[F.col(f"`{c}`") for c in scoring.columns]
     )
     return flatten_nested(flagged)

@@ -169,3 +169,32 @@ UNSEEN_VALUE_RATE_SQL = f"""
            CAST(count(*) FILTER (WHERE sc.value IS NULL OR vocab.value IS NULL) AS DOUBLE) / count(*) AS rate
     FROM sc LEFT JOIN vocab ON sc.feature = vocab.feature AND sc.value = vocab.value
     GROUP BY sc.feature"""
+
+
+def publisher_size_ctr(spark: SparkSession, folder: str, min_rows: int = 100) -> DataFrame:
+    """Click rate per publisher and creative size, withheld where there are too few rows to trust it."""
+    return profiling.cell_ctr(_ads(spark, folder), min_rows)
+
+
+PUBLISHER_SIZE_CTR_SQL = f"""
+    SELECT publisher, {R.size_sql('size')} AS size, count(*) AS rows, count(label) AS labelled,
+           count(*) FILTER (WHERE label) AS clicks,
+           CASE WHEN count(*) >= 100
+                THEN CAST(count(*) FILTER (WHERE label) AS DOUBLE) / nullif(count(label), 0) END AS ctr
+    FROM ad_requests GROUP BY 1, 2"""
+
+
+def ctr_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rate by how many ads a device had already been served, to judge a limit on repeats."""
+    return profiling.exposure_ctr(_ads(spark, folder))
+
+
+CTR_BY_EXPOSURE_SQL = """
+    WITH exposures AS (
+      SELECT "user", impression_id, min(received_at) AS at, bool_or(label) AS clicked
+      FROM ad_requests WHERE "user" IS NOT NULL GROUP BY ALL),
+    numbered AS (
+      SELECT row_number() OVER (PARTITION BY "user" ORDER BY at, impression_id) AS exposure, clicked FROM exposures)
+    SELECT exposure, count(*) AS users, count(clicked) AS labelled, count(*) FILTER (WHERE clicked) AS clicks,
+           CAST(count(*) FILTER (WHERE clicked) AS DOUBLE) / nullif(count(clicked), 0) AS ctr
+    FROM numbered GROUP BY exposure"""

@@ -4,9 +4,6 @@ training job with its saved bundle, and quality on held-out or labelled data.
 
 from __future__ import annotations
 
-import hashlib
-
-import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,33 +38,25 @@ def _labelled(df: DataFrame) -> DataFrame:
 def coefficient_table(bundle: ClickBundle) -> DataFrame:
     """One row per vector position (slot, feature, value, coefficient) plus the intercept (slot -1).
 
-    The extra slot of each feature has a null value. The coefficients come
-    from the fitted model on the driver; their positions are matched with the
-    vocabulary table by a join.
+    The extra slot of each feature has a null value.
     """
-    enc = bundle.encoder
-    spark = enc.vocabulary.sparkSession
-    coefficients = bundle.classifier.coefficients.toArray()
-    coef = spark.createDataFrame(pd.DataFrame({"slot": range(len(coefficients)), "coefficient": coefficients}))
-    layout = F.broadcast(enc.layout_frame())
-    named = enc.vocabulary.join(layout, "feature").select(
-        (F.col("offset") + F.col("idx")).cast("int").alias("slot"), "feature", "value"
-    )
-    extras = enc.layout_frame().select(
-        (F.col("offset") + F.col("k")).cast("int").alias("slot"), "feature", F.lit(None).cast("string").alias("value")
-    )
-    slots = named.unionByName(extras)
-    body = slots.join(coef.withColumn("slot", F.col("slot").cast("int")), "slot")
-    intercept = spark.createDataFrame(
-        [(-1, "intercept", None, float(bundle.classifier.intercept))],
-        "slot int, feature string, value string, coefficient double",
-    )
-    return body.select("slot", "feature", "value", "coefficient").unionByName(intercept)
+    encoder = bundle.encoder
+    offsets = F.broadcast(encoder.layout_frame().select("feature", "offset"))
+    values = bundle.coefficients.join(offsets, "feature").select(
+        (F.col("offset") + F.col("idx")).alias("slot"), "feature", "value", "coefficient")
+    others = [(int(r["offset"] + r["k"]), r["feature"], None, bundle.extra[r["feature"]]) for r in encoder.layout]
+    others.append((-1, "intercept", None, bundle.intercept))
+    return values.unionByName(encoder.vocabulary.sparkSession.createDataFrame(
+        others, "slot int, feature string, value string, coefficient double"))
 
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
-    """One weighted elastic-net fit with the default settings, reported per feature value."""
-    train = training_set(_ads(spark, folder))
+    """One weighted elastic-net fit with the default settings, reported per feature value.
+
+    Vocabularies and class ratio come from all rows, so that slots are those
+    of the encoding jobs.
+    """
+    train = training_set(_ads(spark, folder), learn_from_unlabelled=True)
     try:
         bundle = fit_bundle(train)
     finally:
@@ -132,7 +121,7 @@ def predict_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, folder: str, grid: dict | None = None, parallelism: int = 4) -> DataFrame:
     """Grid search scored on the id-based validation side; the winner is refitted on all rows."""
-    train = training_set(_ads(spark, folder), keep=("impression_id",))
+    train = training_set(_ads(spark, folder), keep=("impression_id",), learn_from_unlabelled=True)
     try:
         sides = train.rows.withColumn("_side", holdout_side("impression_id"))
         fit_rows = sides.where(F.col("_side") == TRAIN)
@@ -177,15 +166,10 @@ def train_click_model(spark: SparkSession, folder: str, path: str | None = None)
 
 def table_signature(spark: SparkSession, path: str) -> str:
     """A short digest of the files under ``path`` (names, sizes, modification times)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    parts = []
-    while files.hasNext():
-        status = files.next()
-        parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = files.agg(F.count(F.lit(1)).alias("files"),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest")).first()
+    return f"{found.files}-{(found.digest or 0) % 2**64:016x}"
 
 
 def shared_bundle_path(spark: SparkSession, folder: str, table: str = AD_REQUESTS) -> str:

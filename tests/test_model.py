@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from clickcast.operators.encoding import Encoder
 from clickcast.plans import scoring, training
 from clickcast.plans.model import (
     BundleNotFoundError, ClickBundle, TrainingDataError, is_complete, quick_bundle, score_requests, training_set,
@@ -174,12 +176,12 @@ def test_bundle_saves_are_append_only_and_interrupted_saves_are_ignored(spark, b
         read_table(spark, folder("sf0.001"), "score_requests")).count() > 0
 
 
-def test_fit_logistic_reports_every_slot_once(spark):
-    data = folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fit_logistic_reports_every_slot_once(spark, scale):
+    data = folder(scale)
     rows = training.fit_logistic(spark, data).collect()
-    from clickcast.operators.encoding import Encoder
-
-    width = Encoder.fit(read_table(spark, data, "ad_requests").where(F.col("label").isNotNull())).width
+    # The slots are those of the encoding jobs, whose vocabularies count rows without a label too.
+    width = Encoder.fit(read_table(spark, data, "ad_requests")).width
     slots = sorted(r.slot for r in rows)
     assert slots == [-1] + list(range(width))
     extras = [r for r in rows if r.value is None and r.slot >= 0]
@@ -213,3 +215,29 @@ def test_score_and_evaluate_laws(spark):
     assert r.fp + r.tn == score.where(~F.col("label")).count()
     assert r.n == r.tp + r.fp + r.tn + r.fn
     assert r.accuracy == pytest.approx((r.tp + r.tn) / r.n)
+
+
+def test_looked_up_coefficients_give_the_probabilities_of_mllib(spark, bundle):
+    score = read_table(spark, folder("odd"), "score_requests").select("impression_id", *bundle.encoder.features)
+    vectors = bundle.encoder.vectors(bundle.with_probability(score, "ours"))
+    theirs = bundle.classifier.transform(vectors).withColumn("theirs", vector_to_array("probability")[1])
+    assert theirs.count() == score.count()
+    assert theirs.where(F.abs(F.col("ours") - F.col("theirs")) > 1e-9).count() == 0
+
+
+def test_scoring_passes_columns_named_like_model_output(spark, bundle):
+    # Made-up columns that a scoring table may well bring along.
+    score = read_table(spark, folder("sf0.001"), "score_requests").withColumns(
+        {"features": F.lit("f"), "probability": F.lit("p"), "prediction": F.lit("q")})
+    out = score_requests(bundle, score)
+    assert out.where("features = 'f' AND probability = 'p' AND prediction = 'q'").count() == score.count()
+
+
+def test_plans_do_not_grow_with_the_vocabulary(spark):
+    def plan_size(users):
+        rows = spark.range(users).select(F.col("id").cast("string").alias("user"))
+        encoder = Encoder.fit(rows, features=("user",), cleaned=True)
+        fields = encoder.vectors(rows, cleaned=True).schema["features"]
+        return len(fields.json())
+
+    assert plan_size(20) == plan_size(2000)
