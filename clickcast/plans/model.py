@@ -160,6 +160,8 @@ class ClickBundle:
         slots = np.flatnonzero(values)
         weights = spark.createDataFrame(
             pd.DataFrame({"slot": slots.astype("int32"), "coefficient": values[slots]}), "slot int, coefficient double")
+        if len(slots) <= encoder.broadcast_limit:
+            weights = F.broadcast(weights)
         offsets = F.broadcast(encoder.layout_frame().select("feature", "offset"))
         table = encoder.vocabulary.join(offsets, "feature").withColumn("slot", F.col("offset") + F.col("idx"))
         table = table.join(weights, "slot", "left").select(
