@@ -191,10 +191,10 @@ def ctr_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 CTR_BY_EXPOSURE_SQL = """
     WITH exposures AS (
-      SELECT "user", impression_id, min(received_at) AS at, bool_or(label) AS clicked
+      SELECT "user", impression_id, min(received_at) AS first_at, bool_or(label) AS clicked
       FROM ad_requests WHERE "user" IS NOT NULL GROUP BY ALL),
     numbered AS (
-      SELECT row_number() OVER (PARTITION BY "user" ORDER BY at, impression_id) AS exposure, clicked FROM exposures)
+      SELECT row_number() OVER (PARTITION BY "user" ORDER BY first_at, impression_id) AS exposure, clicked FROM exposures)
     SELECT exposure, count(*) AS users, count(clicked) AS labelled, count(*) FILTER (WHERE clicked) AS clicks,
            CAST(count(*) FILTER (WHERE clicked) AS DOUBLE) / nullif(count(clicked), 0) AS ctr
     FROM numbered GROUP BY exposure"""
