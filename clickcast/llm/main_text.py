@@ -4,7 +4,9 @@ Every paragraph earns points for its length and its commas and passes them to it
 of them to the next one up, less to those above. A container's score is discounted by its link
 density. The best container is kept together with those siblings that score well themselves.
 What is never an article (menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-styles, reader comments) is left out of scoring and text alike.
+styles, reader comments) is left out of scoring and text alike. Names of classes and ids are weak
+evidence, though: themes name the wrapper of a whole page after its sidebar, and some sites put all
+of it into a form. An element that wraps the article is therefore scored like any other.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from clickcast.llm.words import text_chunks
 
 #: Elements whose content is no article text.
 LEFT_OUT = frozenset(
-    "head script style noscript template iframe object svg canvas nav aside footer form button select textarea "
+    "head script style noscript template iframe object svg canvas nav aside footer button select textarea "
     "dialog menu audio video map".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,12 +33,16 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr br".split())
 #: Elements that hold paragraphs rather than being one.
 CONTAINERS = frozenset("html body main article section div td".split())
-#: Class and id names of page furniture, as whole words of the name.
+#: Class and id names of page furniture, as whole words of the name. Page builders call every block a widget.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|sidebar|menu|nav|navbar|navigation|"
     r"breadcrumbs?|footer|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|"
-    r"recommended|comments?|commentlist|disqus|replies|pagination|pager|toolbar|widget)(?:$|[\s_-])", re.I)
-ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert".split())
+    r"recommended|comments?|commentlist|disqus|replies|pagination|pager|toolbar|(?<!elementor-)widget)(?:$|[\s_-])", re.I)
+#: Those of text that can be longer than the article; "has-comments" and the like describe a layout instead.
+BESIDE_ARTICLE = re.compile(
+    r"(?!(?:.*[_-])?(?:has|with|no)[_-])(?:.*[_-])?(?:cookies?|consent|related|recommended|comments?|commentlist|disqus|replies)"
+    r"(?:$|[_-](?!open$|closed$|enabled$))", re.I)
+ROLES = frozenset("navigation banner contentinfo complementary search menu menubar dialog alert".split())
 #: An open element of the first set is closed by the start of one of the second.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -51,21 +57,80 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["html"], [-1], [False]
-        self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
-        self.open, self.words, self.linked, self.links = [0], [], 0, 0
+        self.names: dict[int, list[str]] = {}  # what may be furniture, by the names that say so
+        self.runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # element, its text with the innermost element, in a link
+        self.built: set[int] = set()  # blocks of a page builder, which wraps every paragraph or heading on its own
+        self.open, self.words, self.links = [0], [], 0
         cut = html.rfind("<")
         unfinished = cut > html.rfind(">") and (html[cut + 1:cut + 2].isalpha() or html[cut + 1:cut + 2] in ("/", "!", "?"))
         self.feed(html[:cut] if unfinished else html)
         self.close()
         self.end_block()
+        if self.names:
+            self.leave_out_furniture()
+        self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
+        for owner, words in self.runs:
+            words = [word for word in words if not self.out[word[0]]]
+            if text := " ".join("".join(data for _, data, _ in words).split()):
+                self.blocks.append((owner, text, min(sum(len(data.strip()) for _, data, link in words if link), len(text))))
 
     def end_block(self) -> None:
-        if self.words and (text := " ".join("".join(self.words).split())):
+        if self.words:
             owner = self.open[-1]
             while self.tags[owner] in INLINE:
                 owner = self.parents[owner]
-            self.blocks.append((owner, text, min(self.linked, len(text))))
-        self.words, self.linked = [], 0
+            self.runs.append((owner, self.words))
+            self.words = []
+
+    def leave_out_furniture(self) -> None:
+        """Leave out the elements with furniture's names, but none that wraps the article.
+
+        An element wraps it if it holds the page's main element or longest article, or if elements of
+        its name hold most of the text. Comments and the like can do so beside a short article: they
+        must hold both, or all text there is.
+        """
+        size = len(self.tags)
+        chars, plain = [0] * size, [0] * size  # all, and those outside links
+        for owner, words in self.runs:
+            for _, data, link in words:
+                n = len(data.strip())
+                chars[owner] += n
+                plain[owner] += 0 if link else n
+        own = plain[:]
+        for element in range(size - 1, 0, -1):  # children come after their parents
+            chars[self.parents[element]] += chars[element]
+            plain[self.parents[element]] += plain[element]
+        beside = {i for i, names in self.names.items() if any(map(BESIDE_ARTICLE.match, names))}
+        articles = [i for i in range(size) if self.tags[i] == "article" and chars[i] and i not in beside]
+        around_main, around_article = set(), set()
+        for around, inner in ((around_main, [i for i in range(size) if self.tags[i] == "main" and chars[i]]),
+                              (around_article, [max(articles, key=chars.__getitem__)] if articles else [])):
+            for element in inner:
+                while (element := self.parents[element]) >= 0 and element not in around:
+                    around.add(element)
+        let_in = around_main | {i for i in around_article if i not in beside or 2 * plain[i] > plain[0]}
+        let_in |= {i for i in self.names if self.tags[i] == "article"}
+        # what each name covers of the text that is not beside the article
+        covered: dict[str, int] = {}
+        above: list[frozenset[str] | None] = [frozenset()]
+        for element in range(1, size):
+            names = above[self.parents[element]]
+            if element in beside and element not in let_in:
+                names = None
+            elif names is not None and element in self.names:
+                names = names.union(self.names[element])
+            above.append(names)
+        total = 0
+        for names, n in zip(above, own):
+            if n and names is not None:
+                total += n
+                for name in names:
+                    covered[name] = covered.get(name, 0) + n
+        furniture = {i for i, names in self.names.items() if i not in let_in and (
+            i in beside or any(2 * covered.get(name, 0) <= total for name in names))}
+        if total or not beside:
+            for element in range(1, size):
+                self.out[element] |= element in furniture or self.out[self.parents[element]]
 
     def close_to(self, depth: int) -> None:
         for element in self.open[depth:]:
@@ -74,7 +139,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.words.append(" ")
+            self.words.append((0, " ", False))
         if tag not in INLINE:
             self.end_block()
             for depth in range(len(self.open) - 1, 0, -1):
@@ -89,13 +154,18 @@ class PageTree(HTMLParser):
         parent = self.open[-1]
         given = {name: value or "" for name, value in attrs}
         inside_article = any(self.tags[i] in ("article", "main") for i in self.open)
-        furniture = tag not in ("html", "body", "main", "article") and (
-            FURNITURE.search(given.get("class", "")) or FURNITURE.search(given.get("id", "")))
+        role = given.get("role", "").lower()
+        names = [name for key in ("class", "id") for name in given.get(key, "").split() if FURNITURE.search(name)]
+        if tag == "form" or role == "form":
+            names.append("<form>")
+        if names and tag not in ("html", "body", "main"):
+            self.names[len(self.tags)] = names
+        if "elementor-widget" in given.get("class", "").split():
+            self.built.add(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.out.append(bool(
-            self.out[parent] or tag in LEFT_OUT or tag == "header" and not inside_article or furniture
-            or given.get("role", "").lower() in ROLES or "hidden" in given))
+            self.out[parent] or tag in LEFT_OUT or tag == "header" and not inside_article or role in ROLES or "hidden" in given))
         self.open.append(len(self.tags) - 1)
         self.links += tag == "a"
 
@@ -111,9 +181,7 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.out[self.open[-1]]:
-            self.words.append(data)
-            if self.links:
-                self.linked += len(data.strip())
+            self.words.append((self.open[-1], data, self.links > 0))
 
 
 def best_containers(tree: PageTree) -> set[int]:
@@ -144,13 +212,17 @@ def best_containers(tree: PageTree) -> set[int]:
         if tree.tags[above] in ("article", "main"):
             return {above}
         above = tree.parents[above]
-    parent = tree.parents[best]
+    wrapper = best
+    while wrapper > 0 and wrapper not in tree.built and chars[tree.parents[wrapper]] == chars[wrapper]:
+        wrapper = tree.parents[wrapper]
     kept = {best}
+    siblings_of = wrapper if wrapper in tree.built else best
+    parent = tree.parents[siblings_of]
     for element in range(1, size):
-        if tree.parents[element] == parent and element != best and chars[element]:
+        if tree.parents[element] == parent and element != siblings_of and chars[element]:
             density = linked[element] / chars[element]
             if score[element] >= SIBLING_SHARE * score[best] or (
-                    tree.tags[element] not in CONTAINERS and density < 0.25):
+                    (tree.tags[element] not in CONTAINERS or element in tree.built) and density < 0.25):
                 kept.add(element)
     return kept
 

@@ -29,6 +29,24 @@ def test_article_is_kept_and_furniture_left_out(body):
     assert main_text(page) == "\n".join(["Title", FIRST, SECOND, THIRD])
 
 
+@pytest.mark.parametrize("wrapped", [
+    "<div class='content-sidebar-wrap'><main>{0}</main><div class='sidebar'>{1}</div></div>",
+    "<div class='layout has-sidebar'><div>{0}</div><div class='sidebar'>{1}</div></div>",
+    "<form action=/><div class='nav-menu'>{1}</div><div>{0}</div></form>",
+    "<div class='page-with-related'><article>{0}</article><div class='related'><article>{1}</article></div></div>",
+    "<div class='site-banner-layout'><article>{0}</article></div><div id='comments'><p>{2}</p><p>{2}</p></div>",
+    "<div>{0}</div><div class='cookie-notice'><p>{2}</p></div>",
+])
+def test_what_wraps_the_article_is_no_furniture(wrapped):
+    page = wrapped.format(f"<p>{FIRST}</p><p>{SECOND}</p>", f"<p>{prose(30, 20)}</p>", prose(31, 400))
+    assert main_text(f"<html><body>{page}</body></html>") == f"{FIRST}\n{SECOND}"
+
+
+def test_blocks_of_page_builders_are_kept():
+    block = "<div class='elementor-widget elementor-widget-text'><div class='elementor-widget-container'><p>{}</p></div></div>"
+    assert main_text("<div>" + "".join(map(block.format, ("Title", FIRST, SECOND, THIRD))) + "</div>") == "\n".join(["Title", FIRST, SECOND, THIRD])
+
+
 def test_references_white_space_and_odd_pages():
     assert main_text("<article><p> a &amp;\n <b>b</b><br>c&nbsp;&eacute; </p>d</article>") == "a & b c é\nd"
     assert [main_text(x) for x in (None, "", "<nav>menu</nav>", "<p", "<!-- x -->")] == [""] * 5
