@@ -1,8 +1,9 @@
 """Finding benchmark passages in training texts by spaced-seed hashing.
 
 A seed is a fixed mask over a window of words: the masked words are hashed, the others ignored, so
-a hit survives substituted words between them. Hits join benchmark and training texts; around each
-hit the two are laid on each other and compared word for word, substitutions allowed.
+a hit survives substituted words between them. The masks depend on the length of the passage: wherever
+the allowed number of words is substituted, one of them fits between. Hits join benchmark and training
+texts; around each hit the two are laid on each other and compared word for word.
 
 The benchmark is the small side. It goes to the workers in blocks of bounded size, and every block
 meets all documents; nothing of the documents is exchanged.
@@ -20,13 +21,22 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.words import Words, mix, split_words, text_chunks
 
-MASKS = ("1101100101", "1110010011", "1010111001")
+#: Masks by the least number of words of a passage. However a quarter of its words (of 16, if it has
+#: more) is substituted, at least one mask has a place where it meets none of them.
+MASKS = {
+    5: ("1111", "11101", "11011", "10111"),
+    8: ("11011", "1111", "1100011"),
+    12: ("111011", "110100011", "11001011", "110111"),
+    16: ("111011", "1100001011", "111000010001"),
+}
 #: Words of an overlap that are compared (fewer only if the passage is shorter), and the share to be equal.
 OVERLAP_WORDS, OVERLAP_PERCENT = 16, 75
 #: Passages with fewer words are no evidence and never reported.
 LEAST_WORDS = 5
 #: Characters of benchmark text that go to the workers at once.
 BLOCK_CHARS = 8_000_000
+#: Seed hits that are looked at together.
+HITS = 1 << 16
 LEAK_SCHEMA = "doc_id long, item_id long, matched_words long, compared_words long, first_word long"
 
 
@@ -46,41 +56,59 @@ class SeedIndex:
     def __init__(self, ids: list[int | None], texts: list[str | None]):
         self.ids, self.words = ids, split_words(pa.array(texts, pa.string()), plain=True)
         lengths = np.diff(self.words.bounds)
-        span = len(MASKS[0])
-        short = {int(n) for n in lengths if LEAST_WORDS <= n < span}
         self.tables = []
-        for mask in (*MASKS, *("1" * n for n in sorted(short))):
-            hashes, items, places = [], [], []
-            for i, n in enumerate(lengths):
-                if n >= span if len(mask) == span else n == len(mask):
-                    own = seeds(self.of(i), mask)
-                    hashes.append(own)
-                    items.append(np.full(len(own), i))
-                    places.append(np.arange(len(own)))
-            if hashes:
-                order = np.argsort(keys := np.concatenate(hashes), kind="stable")
+        limits = [*MASKS, np.inf]
+        for least, above in zip(limits, limits[1:]):
+            some = np.flatnonzero((lengths >= least) & (lengths < above))
+            for mask in MASKS[least] if len(some) else ():
+                own = [seeds(self.of(i), mask) for i in some]
+                sizes = [len(x) for x in own]
+                keys, items = np.concatenate(own), np.repeat(some, sizes)
+                places = np.concatenate([np.arange(n) for n in sizes])
+                order = np.argsort(keys, kind="stable")
                 maybe = np.zeros(1 << 20, bool)
                 maybe[(keys >> np.uint64(44)).astype(np.int64)] = True
-                self.tables.append((mask, keys[order], np.concatenate(items)[order], np.concatenate(places)[order], maybe))
+                self.tables.append((mask, keys[order], items[order], places[order], maybe))
 
     def of(self, i: int) -> np.ndarray:
         return self.words.hashes[self.words.bounds[i]:self.words.bounds[i + 1]]
 
     def hits(self, words: Words) -> np.ndarray:
-        """Distinct (item, where its first word would lie in the chunk, text) of all seed hits."""
+        """Distinct (item, where its first word would lie in the chunk, text) of the seed hits with enough equal words around."""
         found = []
         for mask, keys, items, places, maybe in self.tables:
             own = seeds(words.hashes, mask)
             at = np.flatnonzero(maybe[(own >> np.uint64(44)).astype(np.int64)])
             low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], side="right")
             n = high - low
-            entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            at = np.repeat(at, n)
-            text = np.searchsorted(words.bounds, at, side="right") - 1
-            inside = at + len(mask) <= words.bounds[text + 1]
-            found.append(np.stack([items[entry], at - places[entry], text], axis=1)[inside])
+            ends = np.cumsum(n)
+            first = 0
+            while first < len(at):  # one place of the texts at least, with all its hits
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] - n[first] + HITS, side="right")))
+                some = n[first:last]
+                entry = np.repeat(low[first:last] - np.cumsum(some) + some, some) + np.arange(some.sum())
+                place = np.repeat(at[first:last], some)
+                text = np.searchsorted(words.bounds, place, side="right") - 1
+                inside = place + len(mask) <= words.bounds[text + 1]
+                entry, place, text = entry[inside], place[inside], text[inside]
+                alike = self.alike(words, items[entry], places[entry], place, text, len(mask))
+                found.append(np.stack([items[entry], place - places[entry], text], axis=1)[alike])
+                first = last
         return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
 
+    def alike(self, words: Words, item: np.ndarray, offset: np.ndarray, place: np.ndarray, text: np.ndarray, span: int) -> np.ndarray:
+        """Whether some OVERLAP_WORDS words around a seed (``offset`` in the item, ``place`` in the chunk) have enough equal ones."""
+        first, end = self.words.bounds[item], self.words.bounds[item + 1]
+        back = np.minimum(offset, OVERLAP_WORDS - span)
+        equal = np.zeros((len(item), 2 * OVERLAP_WORDS - span + 1), np.int8)
+        for j in range(equal.shape[1] - 1):
+            a, b = first + offset - back + j, place - back + j
+            valid = (a < end) & (b >= words.bounds[text]) & (b < words.bounds[text + 1])
+            equal[:, j + 1] = valid & (self.words.hashes[np.where(valid, a, 0)] == words.hashes[np.where(valid, b, 0)])
+        sums = np.cumsum(equal, axis=1, dtype=np.int8)
+        most = (sums[:, OVERLAP_WORDS:] - sums[:, :-OVERLAP_WORDS]).max(axis=1)
+        return 100 * most.astype(np.int64) >= OVERLAP_PERCENT * np.minimum(OVERLAP_WORDS, end - first)
+
     def leaks(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """(text, item, equal words, compared words, first word) of the best overlap of each text and item."""
         best: dict[tuple[int, int], tuple[int, int, int]] = {}

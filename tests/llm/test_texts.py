@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickcast.llm import partial_matching
-from clickcast.llm.decontamination import find_leaks, without_leaks
+from clickcast.llm.decontamination import SeedIndex, find_leaks, without_leaks
 from clickcast.llm.language_id import learn_languages, suffix_automaton, with_language
 from clickcast.llm.packing import best_two_fit, pack_documents
 from clickcast.llm.partial_matching import score_texts
@@ -207,3 +208,16 @@ def test_leaks_are_found_despite_substitutions(spark, documents, no_documents):
     assert found == {*((5000 + i, i) for i in range(5)), (6000, 0), (6001, 1), (6002, 0)}
     assert without_leaks(documents.union(leaky), benchmark).count() == documents.count() + 1
     assert find_leaks(no_documents, benchmark).count() == 0 == find_leaks(documents, benchmark.limit(0)).count()
+
+
+@pytest.mark.parametrize("n", range(5, 18))
+def test_every_allowed_substitution_is_found(n):
+    passage = [f"w{i}" for i in range(n)]
+    index = SeedIndex([0], [" ".join(passage)])
+    window = min(n, 16)
+    patterns = list(combinations(range(window), window // 4))
+    texts = [" ".join("other" if i in changed or i >= window else word for i, word in enumerate(passage)) for changed in patterns]
+    leaks = index.leaks(split_words(pa.array(texts), plain=True))
+    assert sorted(leak[0] for leak in leaks) == list(range(len(patterns)))
+    beyond = ["other"] * (window // 4 + 1) + passage[window // 4 + 1:window] + ["other"] * (n - window)
+    assert not index.leaks(split_words(pa.array([" ".join(beyond)]), plain=True))
