@@ -22,8 +22,13 @@ SEQUENCE_TOKENS = 2048
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no language: null texts and those without a letter."""
+    """Drop documents whose text has no language: null texts and those without a letter.
+
+    Without any labelled text there is no language to tell, and the letters alone decide.
+    """
     model = learn_languages(docs.select("text", "lang"))
+    if not model.samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("document"), "text")
     return with_language(rows, model).where(F.col("lang_pred") != UNKNOWN).select("document.*")
 

@@ -24,6 +24,7 @@ from clickcast.llm.places import Places, Tally, distinct
 from clickcast.llm.record_files import frame, parse_frame, read_token_records, with_token_starts, write_token_records
 from clickcast.llm.tokens import tokenizer_path, word_encoder
 from clickcast.llm.words import split_words, text_chunks
+from corpus_pipeline import known_language
 from tests.llm.conftest import edited, prose
 
 
@@ -221,3 +222,9 @@ def test_every_allowed_substitution_is_found(n):
     assert sorted(leak[0] for leak in leaks) == list(range(len(patterns)))
     beyond = ["other"] * (window // 4 + 1) + passage[window // 4 + 1:window] + ["other"] * (n - window)
     assert not index.leaks(split_words(pa.array([" ".join(beyond)]), plain=True))
+
+
+def test_unlabelled_texts_with_a_letter_are_kept(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    expected = sum(any(c.isalpha() for c in r["text"] or "") for r in documents.collect())
+    assert known_language(spark, unlabelled, "").count() == expected == known_language(spark, documents, "").count()
