@@ -11,6 +11,7 @@ smallest document is its hub; all documents that ever met a hub form a cluster,
 documents that share a bucket share a cluster. A cluster's texts are compared on their full sets,
 and a task returns a spanning forest of the links it finds, never all pairs. Large clusters are
 compared block against block, in tasks of bounded size. Documents with equal sets take part once.
+Rows are told apart by a number of their own, so ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.components import connected_components
@@ -31,7 +31,7 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: Shingles that one comparing task holds; a document counts as DOCUMENT_WEIGHT at least.
 BLOCK_SHINGLES, DOCUMENT_WEIGHT = 1_000_000, 100
-SKETCH_SCHEMA = "row long, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCH_SCHEMA = "row long, doc_id long, text string, n_shingles long, set_a long, set_b long, bands array<long>"
 
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _VALUE = np.uint64((1 << 48) - 1)
@@ -61,7 +61,7 @@ def set_identity(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def sketch_documents(docs: DataFrame, words: int = 5) -> DataFrame:
-    """Set size, identity of the set, and band keys of each row; no bands for texts without words."""
+    """Number, text, set size, identity of the set, and band keys of each row; no bands for texts without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -78,8 +78,8 @@ def sketch_documents(docs: DataFrame, words: int = 5) -> DataFrame:
                     bands.append(np.zeros(0, np.int64))
             a, b = zip(*identities)
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("row"), chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["row", "doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                [*chunk.columns, pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64()))], names=["row", "doc_id", "text", "n_shingles", "set_a", "set_b", "bands"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(sketch, SKETCH_SCHEMA)
@@ -126,49 +126,51 @@ def candidate_clusters(classes: DataFrame) -> DataFrame:
             .select("doc", "hub", F.least("block", "with").alias("part"), F.greatest("block", "with").alias("other")))
 
 
-def verified_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+def member(doc_id: str, row: str) -> Column:
+    """A row as a node of the graph of links; the order is by id, rows without one last."""
+    return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"), F.col(row).alias("row"))
+
+
+def verified_links(sketched: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that span the similar documents of each cluster, checked on their full sets."""
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc", ignore_index=True)
-        shingles = Shingles(split_words(pa.array(rows["text"], pa.string())), words)
-        sets = [shingles.of(i) for i in range(len(rows))]
-        # another row with the same id but another text is not the document that was sketched
-        right = [i for i, (own, a) in enumerate(zip(sets, rows["set_a"])) if len(own) and set_identity(own)[0] == a]
-        if len(right) < 2:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        ids = rows["doc"].to_numpy()[right]
-        root = spanning_links([sets[i] for i in right], percent)
-        return pd.DataFrame({"a": ids, "b": ids[root]})[ids != ids[root]]
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc")
+        shingles = Shingles(split_words(table.column("text").combine_chunks()), words)
+        root = spanning_links([shingles.of(i) for i in range(table.num_rows)], percent)
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        ends = [table.column(name).take(pa.array(at)) for at in (linked, root[linked]) for name in ("doc", "doc_id")]
+        return pa.table(ends, names=["a", "a_id", "b", "b_id"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string"))
-    wanted = clusters.join(classes.select("doc", "set_a"), "doc")
-    return wanted.join(texts, "doc").groupBy("hub", "part", "other").applyInPandas(compare, "a long, b long")
+    texts = sketched.select(F.col("row").alias("doc"), "doc_id", "text")
+    links = clusters.join(texts, "doc").groupBy("hub", "part", "other").applyInArrow(compare, "a long, a_id long, b long, b_id long")
+    return links.select(member("a_id", "a").alias("a"), member("b_id", "b").alias("b"))
 
 
 def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The result of :func:`near_duplicates`, with the number of each input row as ``row``."""
     sketched = stored(sketch_documents(docs, words), "sketches")
-    worded = sketched.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(worded.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
-    links = verified_links(docs, classes, candidate_clusters(classes), words, percent)
-    components = connected_components(links)
-    named = classes.join(components, classes["doc"] == components["node"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "doc").alias("component"))
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
-    return (sketched.drop("bands").join(named, ["set_a", "set_b"], "left")
-            .select("row", "doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    classes = stored(sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+        F.min(member("doc_id", "row")).alias("first"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bands").alias("bands")).withColumn("doc", F.col("first.row")), "classes")
+    components = connected_components(verified_links(sketched, candidate_clusters(classes), words, percent))
+    named = classes.join(components, classes["first"] == components["node"], "left").select(
+        "set_a", "set_b", F.coalesce("component", "first").alias("component"))
+    alone = F.col("n_shingles") == 0
+    named_id = F.when(~F.col("component.unnamed"), F.col("component.doc_id"))
+    return (sketched.drop("bands", "text").join(named, ["set_a", "set_b"], "left")
+            .select("row", "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(named_id).alias("component_id"),
+                    (alone | (F.col("row") == F.col("component.row"))).alias("kept")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents whose shingle sets have a Jaccard similarity of at least ``percent`` are linked;
-    ``component_id`` is the smallest id a document reaches over links and the one that is kept.
-    Texts without words (null, empty, white space) are linked with nothing and kept. A row without
-    an id joins the group of its equal texts, if any has an id, and is then not kept.
+    ``component_id`` is the smallest id a document reaches over links, and one row with it is kept.
+    Texts without words (null, empty, white space) are linked with nothing and kept. Rows without an
+    id are linked like others, but kept only if no row of their group has one; ``component_id`` is
+    then null.
     With the 32 bands of 4 coordinates, two documents at the threshold miss each other once in
     200,000 times, more similar ones less often.
     """

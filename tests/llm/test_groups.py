@@ -15,6 +15,7 @@ from clickcast.llm.components import connected_components
 from clickcast.llm.exact_duplicates import bucket_directory, exact_duplicates, without_exact_duplicates
 from clickcast.llm.near_duplicates import fast_similarity_sketch, near_duplicates, spanning_links, without_near_duplicates
 from clickcast.llm.sharding import shard_by_bytes, text_order_key
+from tests.llm.conftest import edited, prose
 
 
 def shingle_set(text):
@@ -67,6 +68,18 @@ def test_rows_without_id_or_with_a_repeated_id_are_answered(documents):
     assert all(r["kept"] for r in found if r["doc_id"] is None)
 
 
+def test_rows_are_linked_by_text_where_ids_repeat_or_are_missing(spark, tmp_path):
+    first, second, third = (prose(seed, 80) for seed in (501, 502, 503))
+    rows = [(1, first), (2, edited(first, 1, 1)), (2, second), (None, edited(second, 2, 1)), (None, third), (None, edited(third, 3, 1)),
+            (3, prose(504, 80)), (3, prose(504, 80))]
+    path = str(tmp_path / "rows")
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = near_duplicates(spark.read.parquet(path)).collect()
+    assert Counter((r["doc_id"], r["component_id"], r["kept"]) for r in found) == Counter([
+        (1, 1, True), (2, 1, False), (2, 2, True), (None, 2, False), (None, None, True), (None, None, False), (3, 3, True), (3, 3, False)])
+    assert {r["text"] for r in without_near_duplicates(spark.read.parquet(path)).collect()} == {first, second, third, rows[6][1]}
+
+
 def test_every_coordinate_is_filled_and_estimates_similarity():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 1 << 63, 1500, dtype=np.uint64)
