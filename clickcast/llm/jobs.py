@@ -14,7 +14,9 @@ from clickcast.llm.exact_duplicates import exact_duplicates
 from clickcast.llm.language_id import learn_languages, with_language
 from clickcast.llm.main_text import extract_main_text
 from clickcast.llm.near_duplicates import near_duplicates
+from clickcast.llm.nearest_vectors import nearest_vectors
 from clickcast.llm.partial_matching import score_texts
+from clickcast.llm.ranked_search import search_documents
 from clickcast.llm.sharding import shard_by_bytes, text_order_key
 from clickcast.llm.web_archive import merge_captures, read_archives, write_archives
 from clickcast.llm.tables import stored
@@ -100,3 +102,14 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     captured_at = F.lit(FIRST_CAPTURE) + F.coalesce("page_id", F.lit(0))
     archives = write_archives(pages.withColumn("captured_at", captured_at))
     return merge_captures(stored(read_archives(archives), "captures"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
