@@ -117,22 +117,25 @@ class Encoder:
 
     # Lookup -----------------------------------------------------------------
     def look_up(self, df: DataFrame, table: DataFrame, column: str, absent: dict, names: dict,
-                cleaned: bool = False) -> DataFrame:
+                cleaned: bool = False, entries_of: dict[str, int] | None = None) -> DataFrame:
         """Add each feature's ``column`` of ``table`` under ``names[feature]``; every input column is kept.
 
         ``table`` has a row for each vocabulary value. Null and unseen values
-        get ``absent[feature]``. With ``cleaned=True`` the feature columns
-        already hold cleaned values.
+        get ``absent[feature]``, so values that have the same there need no
+        entry: ``entries_of`` counts the others (all values by default), and
+        they are broadcast if they are few, however wide the vocabulary. With
+        ``cleaned=True`` the feature columns already hold cleaned values.
         """
+        entries_of = entries_of or {f: int(self.layout_of(f)["k"]) for f in self.features}
         if cleaned:
             out = df.withColumns({VALUE_PREFIX + f: F.col(f"`{f}`").cast("string") for f in self.features})
         else:
             out = with_feature_values(df, self.features, self.options, VALUE_PREFIX)
         for f in self.features:
             key = VALUE_PREFIX + f
-            entries = table.where(F.col("feature") == F.lit(f)).select(
+            entries = table.where((F.col("feature") == F.lit(f)) & (F.col(column) != F.lit(absent[f]))).select(
                 F.col("value").alias(key), "idx", F.col(column).alias(FOUND))
-            if int(self.layout_of(f)["k"]) <= self.broadcast_limit:
+            if entries_of[f] <= self.broadcast_limit:
                 out = out.join(F.broadcast(entries.drop("idx")), key, "left")
             else:
                 out = _look_up_wide(out, entries, key, self.broadcast_limit, df.columns)

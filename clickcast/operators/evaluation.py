@@ -29,13 +29,19 @@ def score_counts(df: DataFrame, group: str, score: str, label: str) -> DataFrame
 
 
 def sum_before(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of the same ``group`` that come earlier by ``order``.
+    """Add ``out``: the sum of ``value`` over rows of the same ``group`` that come earlier by ``order``."""
+    return sums_before(df, group, order, {out: value})
 
-    ``order`` must be unique within a group. The rows are range-partitioned
-    on (group, order) and checkpointed; each partition takes running sums of
-    its own rows. Only the first group of a partition can have begun in an
-    earlier one, so the sums carried over are at most one row a partition. No
-    group is gathered into one task, however many distinct values it has.
+
+def sums_before(df: DataFrame, group: str, order: str, values: dict[str, str]) -> DataFrame:
+    """Add each ``out: value``, the sum of ``value`` over rows of the same ``group`` that come earlier by ``order``.
+
+    ``order`` must be unique within a group, but for rows whose values are all
+    0. The rows are range-partitioned on (group, order) and checkpointed; each
+    partition takes running sums of its own rows. Only the first group of a
+    partition can have begun in an earlier one, so the sums carried over are at
+    most one row a partition. No group is gathered into one task, however many
+    distinct values it has.
     """
     checkpoint_root(df.sparkSession)
     parted = (
@@ -43,17 +49,19 @@ def sum_before(df: DataFrame, group: str, order: str, value: str, out: str) -> D
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = parted.groupBy("_part", group).agg(F.sum(value).alias("_total"))
+    carried = {out: f"_{out}_carried" for out in values}
+    totals = parted.groupBy("_part", group).agg(*[F.sum(value).alias(carried[out]) for out, value in values.items()])
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(
-        totals.withColumn("_offset", F.sum("_total").over(earlier)).where(F.col("_offset") != 0).drop("_total")
+        totals.withColumns({c: F.sum(c).over(earlier) for c in carried.values()})
+        .where(" or ".join(f"{c} != 0" for c in carried.values()))
     )
     inside = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        parted.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0.0)))
+        parted.withColumns({out: F.coalesce(F.sum(value).over(inside), F.lit(0.0)) for out, value in values.items()})
         .join(offsets, ["_part", group], "left")
-        .withColumn(out, F.coalesce("_offset", F.lit(0.0)) + F.col("_inside"))
-        .drop("_part", "_inside", "_offset")
+        .withColumns({out: F.coalesce(c, F.lit(0.0)) + F.col(out) for out, c in carried.items()})
+        .drop("_part", *carried.values())
     )
 
 

@@ -8,7 +8,10 @@ coefficient of every value, and a few settings. It is saved as a folder::
     <path>/tuning-<run>             parquet, one row per candidate, written last
 
 Scoring looks up nine coefficients a row and adds them, so it needs neither
-vectors nor the coefficients of all values in every task.
+vectors nor the coefficients of all values in every task. A value with the same
+coefficient as its feature's extra slot (after an elastic-net fit mostly 0)
+scores as an unseen one and is not looked up. While the others are few, no
+request is shuffled, however wide the vocabularies are.
 
 Runs are named by their start time, so they sort in time order. A run's
 committed ``tuning-<run>`` table is its completion marker; loading takes the
@@ -142,12 +145,14 @@ PROBABILITY = "_probability"
 class ClickBundle:
     """Encoder, the coefficient of each vocabulary value and extra slot, and the intercept.
 
+    ``telling`` counts, per feature, the values whose coefficient differs from the extra slot's.
     ``classifier`` is the MLlib model they come from; a loaded bundle has none.
     """
 
     encoder: Encoder
     coefficients: DataFrame
     extra: dict[str, float]
+    telling: dict[str, int]
     intercept: float
     classifier: LogisticRegressionModel | None = None
     tuning: DataFrame | None = None
@@ -167,7 +172,9 @@ class ClickBundle:
         table = table.join(weights, "slot", "left").select(
             "feature", "value", "n", "idx", F.coalesce("coefficient", F.lit(0.0)).alias("coefficient"))
         extra = {r["feature"]: float(values[r["offset"] + r["k"]]) for r in encoder.layout}
-        return cls(encoder, table.persist(), extra, float(model.intercept), model, tuning)
+        telling = {r["feature"]: int(np.count_nonzero(values[r["offset"]:r["offset"] + r["k"]] != extra[r["feature"]]))
+                   for r in encoder.layout}
+        return cls(encoder, table.persist(), extra, telling, float(model.intercept), model, tuning)
 
     def explain(self, df: DataFrame, out: str = PROBABILITY) -> DataFrame:
         """Add ``PARTS + feature``, the coefficient of each feature's value, and ``out``, the click probability.
@@ -176,7 +183,8 @@ class ClickBundle:
         numbers. Rows keep their multiplicity.
         """
         names = {f: PARTS + f for f in self.encoder.features}
-        explained = self.encoder.look_up(df, self.coefficients, "coefficient", self.extra, names)
+        explained = self.encoder.look_up(df, self.coefficients, "coefficient", self.extra, names,
+                                         entries_of=self.telling)
         score = F.lit(self.intercept)
         for name in names.values():
             score = score + F.col(name)
@@ -223,7 +231,10 @@ class ClickBundle:
         table = spark.read.parquet(f"{parts}/vocabulary")
         encoder = Encoder.from_vocabulary(table.drop("coefficient"), tuple(settings["features"]),
                                           CleaningOptions(**settings["options"]), settings["broadcast_limit"])
-        return cls(encoder, table, settings["extra"], settings["intercept"], tuning=tuning_table(spark, path))
+        extra = settings["extra"]
+        telling = table.agg(*[F.count_if((F.col("feature") == F.lit(f)) & (F.col("coefficient") != F.lit(extra[f]))).alias(f)
+                              for f in encoder.features]).first().asDict()
+        return cls(encoder, table, extra, telling, settings["intercept"], tuning=tuning_table(spark, path))
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:

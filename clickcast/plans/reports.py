@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.operators import profiling, sketches
+from clickcast.operators.combinations import combination_ctr
 from clickcast.operators.dedupe import first_arrivals
 from clickcast.operators.encoding import Encoder
 from clickcast.operators.evaluation import binned_field_auc, field_auc as exact_field_auc
@@ -198,3 +199,27 @@ CTR_BY_EXPOSURE_SQL = """
     SELECT exposure, count(*) AS users, count(clicked) AS labelled, count(*) FILTER (WHERE clicked) AS clicks,
            CAST(count(*) FILTER (WHERE clicked) AS DOUBLE) / nullif(count(clicked), 0) AS ctr
     FROM numbered GROUP BY exposure"""
+
+
+def ctr_by_combination(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Click rate of every combination of feature values that at least ``min_share`` of all requests match."""
+    return combination_ctr(_ads(spark, folder), min_share)
+
+
+def _combination_sql(min_share: float = 0.01) -> str:
+    names = [f'"{f}"' for f in R.FEATURE_SQL]
+    cleaned = ", ".join(f'{expr} AS "{f}"' for f, expr in R.FEATURE_SQL.items())
+    fixed = " + ".join(f"(1 - grouping({n}))" for n in names)
+    whole = " AND ".join(f"(grouping({n}) = 1 OR {n} IS NOT NULL)" for n in names)
+    return f"""
+    WITH cleaned AS (SELECT {cleaned}, label FROM ad_requests),
+    combined AS (
+      SELECT {", ".join(names)}, count(*) AS rows, count(label) AS labelled, count(*) FILTER (WHERE label) AS clicks
+      FROM cleaned GROUP BY CUBE ({", ".join(names)})
+      HAVING {fixed} >= 2 AND {whole} AND count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM ad_requests) >= {min_share})
+    SELECT *, CAST(clicks AS DOUBLE) / nullif(labelled, 0) AS ctr, CAST(clicks AS DOUBLE) / nullif(labelled, 0)
+           / nullif((SELECT avg(CAST(label AS DOUBLE)) FROM ad_requests), 0) AS lift
+    FROM combined"""
+
+
+CTR_BY_COMBINATION_SQL = _combination_sql()

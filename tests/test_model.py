@@ -3,6 +3,8 @@ bundles are complete only with their marker, and bad training input fails clearl
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from clickcast.operators.encoding import Encoder
 from clickcast.plans import scoring, training
 from clickcast.plans.model import (
-    BundleNotFoundError, ClickBundle, TrainingDataError, is_complete, quick_bundle, score_requests, training_set,
+    BundleNotFoundError, ClickBundle, TrainingDataError, fit_bundle, is_complete, quick_bundle, score_requests, training_set,
 )
 from clickcast.plans.tuning import tune_random_split
 from clickcast.session import work_folder
@@ -67,6 +69,33 @@ def test_scoring_plan_has_no_exchange_for_small_vocabularies(spark, bundle):
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("ridge", [False, True])
+def test_wide_vocabularies_are_shuffled_for_only_if_many_values_tell(spark, ads, ridge):
+    """With 800 as broadcast limit, users and publishers are wide; an elastic net leaves few coefficients."""
+    train = training_set(ads.where(F.col("user").isNotNull()), broadcast_limit=800)
+    fitted = fit_bundle(train, elasticNetParam=0.0) if ridge else fit_bundle(train)
+    train.release()
+    assert fitted.encoder.layout_of("user")["k"] > 800 and (fitted.telling["user"] > 800) == ridge
+    path = work_folder(spark, "wide-bundle")
+    fitted.save(path)
+    score = read_table(spark, folder("sf0.01"), "score_requests")
+    slots = fitted.encoder.slots(score).select("impression_id", "received_at", "slots")
+    values, key = fitted.classifier.coefficients.toArray(), ("impression_id", "received_at")
+    expected = {(r[0], r[1]): 1 / (1 + math.exp(-fitted.intercept - values[r.slots].sum())) for r in slots.collect()}
+    loaded = ClickBundle.load(spark, path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # only what the library broadcasts itself
+    try:
+        plan = loaded.with_probability(score)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("hashpartitioning" in plan) == ridge
+    for bundle in (fitted, loaded):
+        found = bundle.with_probability(score).select(*key, "probability").collect()
+        assert len(found) == score.count()
+        assert all(r.probability == pytest.approx(expected[r[0], r[1]], abs=1e-9) for r in found)
+
+
 def test_bundle_round_trip(spark, bundle):
     path = work_folder(spark, "test-bundle")
     assert not is_complete(spark, path)

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from clickcast.plans import features, reports, rules, training
+from clickcast.plans import features, history, reports, rules, training
 from tests.conftest import assert_same_rows, folder
 
-MODULES = (rules, reports, features, training)
+MODULES = (rules, reports, features, training, history)
 
 
 def _cases():
@@ -27,7 +27,7 @@ CASES = _cases()
 
 
 def test_every_module_has_references():
-    assert {c[0] for c in CASES} == {"rules", "reports", "features", "training"}
+    assert {c[0] for c in CASES} == {"rules", "reports", "features", "training", "history"}
     assert len(CASES) >= 35
 
 

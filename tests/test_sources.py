@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.plans import landed, rules, scoring
-from clickcast.session import versions, work_folder
-from clickcast.sources.csv_export import flatten_nested, read_csv_text, write_csv
+from clickcast.session import new_version, versions, work_folder
+from clickcast.sources.csv_export import export_csv, flatten_nested, latest_csv, read_csv_text, write_csv
 from clickcast.sources.json_lines import read_landed_files, split_lines
 from clickcast.sources.schema import REQUEST_FIELDS, MissingColumnError, project_training_columns
 from clickcast.sources.tables import read_table
@@ -145,6 +145,12 @@ def test_a_second_export_takes_the_place_of_the_first(spark):
         back = scoring.export_scores_csv(spark, folder("sf0.001"), out)
         assert back.count() == score.count()
         assert dict(back.dtypes) == {c: "string" for c in score.columns}
+    export_csv(score.limit(3), out)
+    assert latest_csv(spark, out).count() == 3
+    score.limit(1).select("city").write.parquet(f"{new_version(spark, out)}/unfinished")  # an export that did not end
+    assert latest_csv(spark, out).count() == 3
+    with pytest.raises(FileNotFoundError):
+        latest_csv(spark, work_folder(spark, "no-export"))
 
 
 def test_project_training_columns_names_missing_field(spark):
