@@ -40,7 +40,7 @@ REPORT_SCHEMA = "day date, rows bigint, clicks bigint, auc double"
 @dataclass(frozen=True)
 class HashedModel:
     weights: np.ndarray
-    certainty: np.ndarray
+    certainty: np.ndarray | None  # not needed for scores
 
     @classmethod
     def blank(cls) -> "HashedModel":
@@ -62,7 +62,7 @@ def hashed_rows(log: DataFrame, features=FEATURE_FIELDS) -> DataFrame:
 
 def predict_rows(rows: DataFrame, model: HashedModel) -> DataFrame:
     """``label`` and ``probability`` of hashed rows."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model, certainty=None))  # of fixed size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +73,7 @@ def predict_rows(rows: DataFrame, model: HashedModel) -> DataFrame:
 
 def _slopes(rows: DataFrame, model: HashedModel) -> tuple[np.ndarray, np.ndarray]:
     """First and second derivative of the rows' log-likelihood by each weight; at most one row per slot reaches the driver."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model, certainty=None))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = np.zeros(WIDTH + 1), np.zeros(WIDTH + 1)
@@ -87,6 +87,7 @@ def _slopes(rows: DataFrame, model: HashedModel) -> tuple[np.ndarray, np.ndarray
 
     sums = rows.mapInArrow(add_up, "slot long, first double, second double").groupBy("slot").agg(
         F.sum("first").alias("first"), F.sum("second").alias("second")).toArrow()
+    shared.destroy()
     out = np.zeros((2, WIDTH + 1))
     out[:, sums["slot"].to_numpy()] = sums["first"].to_numpy(), sums["second"].to_numpy()
     return out[0], out[1]
