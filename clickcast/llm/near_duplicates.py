@@ -10,7 +10,9 @@ Bands of coordinates name buckets, and documents that share one may be similar.
 smallest document is its hub; all documents that ever met a hub form a cluster, so any two
 documents that share a bucket share a cluster. A cluster's texts are compared on their full sets,
 and a task returns a spanning forest of the links it finds, never all pairs. Large clusters are
-compared block against block, in tasks of bounded size. Documents with equal sets take part once.
+compared in blocks of bounded size, each with the hub. Only documents that did not link to the hub are
+then compared with the other blocks, so many near copies of one text cost no more than a look at each.
+Documents with equal sets take part once, and only texts that share a bucket are exchanged.
 Rows are told apart by a number of their own, so ids may be missing or repeated.
 """
 
@@ -31,6 +33,8 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: Shingles that one comparing task holds; a document counts as DOCUMENT_WEIGHT at least.
 BLOCK_SHINGLES, DOCUMENT_WEIGHT = 1_000_000, 100
+#: Rows of 64 bits in the filter of texts to exchange.
+FILTER_WORDS = 1 << 18
 SKETCH_SCHEMA = "row long, doc_id long, text string, n_shingles long, set_a long, set_b long, bands array<long>"
 
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
@@ -107,23 +111,49 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def candidate_clusters(classes: DataFrame) -> DataFrame:
-    """``doc, hub, part, other`` for documents that share a band with another one.
+def band_members(classes: DataFrame) -> DataFrame:
+    """``hub, doc, n_shingles, blocks``: the members of each cluster, and into how many blocks it is cut.
 
-    Documents with equal ``(hub, part, other)`` are compared by one task; together these tasks see
-    every two documents that share a band.
+    Any two documents that share a band are members of one cluster; its hub is the smallest of them.
     """
     bands = classes.select("doc", "n_shingles", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(bands.join(hubs, "band").select("hub", "doc", "n_shingles").distinct(), "band-members")
-    weight = F.sum(F.greatest("n_shingles", F.lit(DOCUMENT_WEIGHT)))
-    blocks = members.groupBy("hub").agg(F.ceil(weight * 2 / BLOCK_SHINGLES).alias("blocks"))
+    blocks = members.groupBy("hub").agg(_blocks_of("n_shingles").alias("blocks"))
     blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
-    block = F.pmod(F.xxhash64("doc"), F.col("blocks"))
-    return (members.join(blocks, "hub").withColumn("block", block)
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .where("blocks = 1 or block != with")
-            .select("doc", "hub", F.least("block", "with").alias("part"), F.greatest("block", "with").alias("other")))
+    return stored(members.join(blocks, "hub"), "clusters")
+
+
+def _blocks_of(n_shingles: str) -> Column:
+    """Blocks for a group of documents, two of which make a task."""
+    return F.ceil(F.sum(F.greatest(n_shingles, F.lit(DOCUMENT_WEIGHT))) * 2 / BLOCK_SHINGLES)
+
+
+def _in_part(doc: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(doc), F.col(parts))
+
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+
+def tasks_with_hub(members: DataFrame) -> DataFrame:
+    """``hub, part, other, doc``: each document once, in a block of its cluster, next to the hub."""
+    own = members.select("hub", _in_part("doc", "blocks").alias("part"), "doc").where("doc != hub")
+    hubs = members.where("doc = hub").select("hub", _every("blocks").alias("part"), "doc")
+    return own.union(hubs).select("hub", "part", F.lit(-1).cast("long").alias("other"), "doc")
+
+
+def tasks_without_hub(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``hub, part, other, doc`` that lets the documents not linked to the hub meet all blocks of their cluster."""
+    large = members.where("blocks > 1")
+    linked = links.where("b = hub").select("hub", F.col("a").alias("doc"))
+    alone = large.where("doc != hub").join(linked, ["hub", "doc"], "left_anti")
+    parts = alone.groupBy("hub").agg(_blocks_of("n_shingles").alias("parts"))
+    alone = alone.join(parts, "hub").select("hub", _every("blocks").alias("part"), _in_part("doc", "parts").alias("other"), "doc")
+    others = large.join(parts, "hub").withColumn("other", _every("parts"))
+    hubs = others.where("doc = hub").select("hub", _every("blocks").alias("part"), "other", "doc")
+    return alone.union(others.where("doc != hub").select("hub", _in_part("doc", "blocks").alias("part"), "other", "doc")).union(hubs)
 
 
 def member(doc_id: str, row: str) -> Column:
@@ -131,8 +161,21 @@ def member(doc_id: str, row: str) -> Column:
     return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"), F.col(row).alias("row"))
 
 
-def verified_links(sketched: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that span the similar documents of each cluster, checked on their full sets."""
+def texts_in(sketched: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc, doc_id, text`` of all ``members``, and of few other documents.
+
+    A table of bits, of fixed size, holds a bit for every member: texts whose bit is not set stay where
+    they are.
+    """
+    hashed = F.xxhash64("doc")
+    place, bit = F.pmod(hashed, F.lit(FILTER_WORDS)).alias("place"), F.shiftrightunsigned(hashed, 58).cast("int").alias("bit")
+    bits = members.select(place, bit).groupBy("place").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    texts = sketched.select(F.col("row").alias("doc"), "doc_id", "text").select("*", place, bit)
+    return texts.join(F.broadcast(bits), "place").where("shiftrightunsigned(bits, bit) & 1 = 1").select("doc", "doc_id", "text")
+
+
+def compare_texts(texts: DataFrame, tasks: DataFrame, words: int, percent: int) -> DataFrame:
+    """``hub, a, a_id, b, b_id``: links that span the similar documents of each task, checked on their full sets."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
@@ -140,10 +183,17 @@ def verified_links(sketched: DataFrame, clusters: DataFrame, words: int, percent
         root = spanning_links([shingles.of(i) for i in range(table.num_rows)], percent)
         linked = np.flatnonzero(root != np.arange(len(root)))
         ends = [table.column(name).take(pa.array(at)) for at in (linked, root[linked]) for name in ("doc", "doc_id")]
-        return pa.table(ends, names=["a", "a_id", "b", "b_id"])
+        return pa.table([table.column("hub").take(pa.array(linked)), *ends], names=["hub", "a", "a_id", "b", "b_id"])
+
+    return tasks.join(texts, "doc").groupBy("hub", "part", "other").applyInArrow(compare, "hub long, a long, a_id long, b long, b_id long")
+
 
-    texts = sketched.select(F.col("row").alias("doc"), "doc_id", "text")
-    links = clusters.join(texts, "doc").groupBy("hub", "part", "other").applyInArrow(compare, "a long, a_id long, b long, b_id long")
+def verified_links(sketched: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that span the similar documents of each cluster."""
+    links = stored(compare_texts(texts_in(sketched, members), tasks_with_hub(members), words, percent), "hub-links")
+    tasks = stored(tasks_without_hub(members, links), "block-tasks")
+    if not tasks.isEmpty():
+        links = links.union(compare_texts(texts_in(sketched, tasks), tasks, words, percent))
     return links.select(member("a_id", "a").alias("a"), member("b_id", "b").alias("b"))
 
 
@@ -153,7 +203,7 @@ def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     classes = stored(sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min(member("doc_id", "row")).alias("first"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands")).withColumn("doc", F.col("first.row")), "classes")
-    components = connected_components(verified_links(sketched, candidate_clusters(classes), words, percent))
+    components = connected_components(verified_links(sketched, band_members(classes), words, percent))
     named = classes.join(components, classes["first"] == components["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component"))
     alone = F.col("n_shingles") == 0

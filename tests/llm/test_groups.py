@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.llm import near_duplicates as near
 from clickcast.llm.components import connected_components
 from clickcast.llm.exact_duplicates import bucket_directory, exact_duplicates, without_exact_duplicates
 from clickcast.llm.near_duplicates import fast_similarity_sketch, near_duplicates, spanning_links, without_near_duplicates
@@ -47,7 +48,9 @@ def test_buckets_split_until_none_is_overfull(spark):
     assert len(sizes) < 2 ** depth  # only overfull buckets were split
 
 
-def test_near_duplicates_match_brute_force(documents):
+@pytest.mark.parametrize("block", [near.BLOCK_SHINGLES, 900])
+def test_near_duplicates_match_brute_force(documents, monkeypatch, block):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
     rows = documents.where("doc_id is not null and doc_id != 1").collect()
     sets = {r["doc_id"]: shingle_set(r["text"]) for r in rows}
     component = {doc: doc for doc in sets}
@@ -62,6 +65,19 @@ def test_near_duplicates_match_brute_force(documents):
         doc: (len(sets[doc]), component[doc], component[doc] == doc) for doc in sets}
 
 
+def test_large_clusters_send_only_what_differs_from_the_hub_to_all_blocks(spark):
+    members = spark.createDataFrame([(0, doc, 10, 5) for doc in range(500)], "hub long, doc long, n_shingles long, blocks long")
+    links = spark.createDataFrame([(0, doc, 0) for doc in range(1, 490)], "hub long, a long, b long")
+    first = Counter(r.doc for r in near.tasks_with_hub(members).collect())
+    assert first == {**dict.fromkeys(range(1, 500), 1), 0: 5}
+    tasks = near.tasks_without_hub(members, links).collect()
+    assert len(tasks) == 499 + 10 * 5 + 5  # all once, the ten that differ in every block, and the hub there
+    groups = defaultdict(set)
+    for r in tasks:
+        groups[r.part, r.other].add(r.doc)
+    assert all(any({a, b} <= group for group in groups.values()) for a in range(490, 500) for b in range(500))
+
+
 def test_rows_without_id_or_with_a_repeated_id_are_answered(documents):
     found = near_duplicates(documents).where("doc_id is null or doc_id = 1").collect()
     assert len(found) == 5
