@@ -21,18 +21,18 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.words import Words, mix, split_words, text_chunks
 
+#: Items with fewer words are no evidence of a leak and are not searched.
+LEAST_WORDS = 5
 #: Masks by the least number of words of a passage. However a quarter of its words (of 16, if it has
 #: more) is substituted, at least one mask has a place where it meets none of them.
 MASKS = {
-    5: ("1111", "11101", "11011", "10111"),
+    LEAST_WORDS: ("1111", "11101", "11011", "10111"),
     8: ("11011", "1111", "1100011"),
     12: ("111011", "110100011", "11001011", "110111"),
     16: ("111011", "1100001011", "111000010001"),
 }
 #: Words of an overlap that are compared (fewer only if the passage is shorter), and the share to be equal.
 OVERLAP_WORDS, OVERLAP_PERCENT = 16, 75
-#: Passages with fewer words are no evidence and never reported.
-LEAST_WORDS = 5
 #: Characters of benchmark text that go to the workers at once.
 BLOCK_CHARS = 8_000_000
 #: Seed hits that are looked at together.
@@ -140,8 +140,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item of which it holds a passage.
 
     A passage is held where 16 consecutive words of the item (all, if it has fewer) lie in the text
-    with at least three quarters of them equal; case and ASCII punctuation do not matter. Documents
-    without a passage give no row, null texts and texts shorter than the passage neither.
+    with at least three quarters of them equal; case and ASCII punctuation do not matter. Items with
+    fewer than LEAST_WORDS words are not searched: so few words prove nothing. Documents without a
+    passage give no row, null texts and texts shorter than the passage neither.
     """
     spark = docs.sparkSession
 

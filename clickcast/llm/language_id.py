@@ -24,8 +24,9 @@ from clickcast.llm.tables import with_columns_of
 from clickcast.llm.words import text_bytes
 
 UNKNOWN = "und"
-#: The sample to learn from: per language about so many distinct texts, and in all so many bytes.
-SAMPLE_TEXTS, SAMPLE_BYTES = 400, 50_000
+#: The sample to learn from: per language about so many distinct texts at most, none longer than
+#: LONGEST_SAMPLED characters, taken whole until they have so many bytes.
+SAMPLE_TEXTS, SAMPLE_BYTES, LONGEST_SAMPLED = 200, 50_000, 20_000
 #: Bytes of a text that one lane parses.
 PIECE = 256
 #: How fast a language's share of the score falls with each further bit a letter that it needs.
@@ -148,22 +149,21 @@ def _parsers(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, list[P
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; rows that lack either are ignored.
 
-    A bounded sample is enough: about SAMPLE_TEXTS distinct texts a language, chosen by their hash,
-    and SAMPLE_BYTES letters in all of equally long parts of them. The automata grow with these
-    bounds and with the number of languages, not with the table.
+    A bounded sample is enough: whole texts in the order of their hashes, SAMPLE_BYTES a language. The
+    automata grow with this bound and with the number of languages, not with the table. A language that
+    has only texts of more than LONGEST_SAMPLED characters is not learned.
     """
-    rows = labelled.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    rows = labelled.where((F.char_length("text") <= LONGEST_SAMPLED) & F.col("lang").isNotNull()).withColumn("hash", F.xxhash64("text"))
     steps = rows.groupBy("lang").agg(F.ceil(F.approx_count_distinct("hash") / SAMPLE_TEXTS).alias("step"))
-    part = F.substring("text", 1, SAMPLE_BYTES // 50)
     chosen = rows.join(F.broadcast(steps), "lang").where(F.pmod("hash", "step") == 0)
     texts: dict[str, list[str]] = {}
-    for row in chosen.select("lang", "hash", part.alias("part")).distinct().orderBy("lang", "hash").collect():
-        texts.setdefault(row["lang"], []).append(row["part"])
+    for row in chosen.select("lang", "hash", "text").distinct().orderBy("lang", "hash").collect():
+        texts.setdefault(row["lang"], []).append(row["text"])
     samples = []
-    for lang, parts in sorted(texts.items()):
-        data, bounds = letters(pa.array(parts))
-        each = max(100, SAMPLE_BYTES // len(parts))
-        sample = b" ".join(data[a:min(a + each, b)].tobytes() for a, b in zip(bounds, bounds[1:]))
+    for lang, own in sorted(texts.items()):
+        data, bounds = letters(pa.array(own))
+        last = np.searchsorted(bounds, SAMPLE_BYTES)  # the text that reaches the bound is the last one
+        sample = b" ".join(data[a:b].tobytes() for a, b in zip(bounds[:last], bounds[1:]))
         if sample.strip():
             samples.append((lang, sample))
     return LanguageModel(tuple(samples))

@@ -6,7 +6,8 @@ density. The best container is kept together with those siblings that score well
 What is never an article (menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 styles, reader comments) is left out of scoring and text alike. Names of classes and ids are weak
 evidence, though: themes name the wrapper of a whole page after its sidebar, and some sites put all
-of it into a form. An element that wraps the article is therefore scored like any other.
+of it into a form. What decides is the text outside: if a paragraph remains there, the named element
+is furniture, however long; if none does, it wraps the article and is scored like any other.
 """
 
 from __future__ import annotations
@@ -85,9 +86,9 @@ class PageTree(HTMLParser):
     def leave_out_furniture(self) -> None:
         """Leave out the elements with furniture's names, but none that wraps the article.
 
-        An element wraps it if it holds the page's main element or longest article, or if elements of
-        its name hold most of the text. Comments and the like can do so beside a short article: they
-        must hold both, or all text there is.
+        An element wraps it if it holds the page's main element or longest article, or if no paragraph
+        is left outside the named elements: then the outermost ones of the names with most of the text are
+        opened, until one appears. Comments and the like are only opened if they are all there is.
         """
         size = len(self.tags)
         chars, plain = [0] * size, [0] * size  # all, and those outside links
@@ -96,7 +97,6 @@ class PageTree(HTMLParser):
                 n = len(data.strip())
                 chars[owner] += n
                 plain[owner] += 0 if link else n
-        own = plain[:]
         for element in range(size - 1, 0, -1):  # children come after their parents
             chars[self.parents[element]] += chars[element]
             plain[self.parents[element]] += plain[element]
@@ -110,27 +110,29 @@ class PageTree(HTMLParser):
                     around.add(element)
         let_in = around_main | {i for i in around_article if i not in beside or 2 * plain[i] > plain[0]}
         let_in |= {i for i in self.names if self.tags[i] == "article"}
-        # what each name covers of the text that is not beside the article
-        covered: dict[str, int] = {}
-        above: list[frozenset[str] | None] = [frozenset()]
-        for element in range(1, size):
-            names = above[self.parents[element]]
-            if element in beside and element not in let_in:
-                names = None
-            elif names is not None and element in self.names:
-                names = names.union(self.names[element])
-            above.append(names)
-        total = 0
-        for names, n in zip(above, own):
-            if n and names is not None:
-                total += n
-                for name in names:
-                    covered[name] = covered.get(name, 0) + n
-        furniture = {i for i, names in self.names.items() if i not in let_in and (
-            i in beside or any(2 * covered.get(name, 0) <= total for name in names))}
-        if total or not beside:
+        closed = [i in self.names and i not in let_in for i in range(size)]
+        while True:
+            outermost = [0] * size  # the outermost closed element around each, 0 if there is none
             for element in range(1, size):
-                self.out[element] |= element in furniture or self.out[self.parents[element]]
+                outermost[element] = outermost[self.parents[element]] or element * closed[element]
+            held: dict[tuple[str, ...], int] = {}
+            some, paragraph = False, False
+            for owner, words in self.runs:
+                n, linked = sum(len(data.strip()) for _, data, _ in words), sum(len(data.strip()) for _, data, link in words if link)
+                if not outermost[owner]:
+                    some |= n > 0
+                    paragraph |= n >= LEAST_CHARS and 2 * linked < n
+                elif outermost[owner] not in beside:
+                    names = tuple(self.names[outermost[owner]])
+                    held[names] = held.get(names, 0) + n - linked
+            if paragraph or not any(held.values()):
+                break
+            most = max(held, key=held.__getitem__)
+            for element in {i for i in outermost if i and i not in beside and tuple(self.names[i]) == most}:
+                closed[element] = False
+        if some or not beside:
+            for element in range(1, size):
+                self.out[element] |= closed[element] or self.out[self.parents[element]]
 
     def close_to(self, depth: int) -> None:
         for element in self.open[depth:]:

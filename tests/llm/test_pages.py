@@ -42,6 +42,21 @@ def test_what_wraps_the_article_is_no_furniture(wrapped):
     assert main_text(f"<html><body>{page}</body></html>") == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("furniture", ["<div class='sidebar'>{0}</div>", "<div class='advert'>{0}</div>", "<form class='signup'>{0}</form>",
+                                       "<div id='footer'>{0}</div>", "<div class='newsletter'><form>{0}</form></div>"])
+@pytest.mark.parametrize("around", ["{0}", "<div class='layout has-sidebar'>{0}</div>", "<form>{0}</form>"])
+def test_short_articles_come_without_long_furniture(furniture, around):
+    article = f"{prose(40, 12)}."
+    long = furniture.format(f"<p>{prose(41, 80)}, {prose(42, 80)}.</p><p>{prose(43, 90)}.</p>")
+    for page in (f"<div><p>{article}</p></div>{long}", f"{long}<div class='text'><p>{article}</p></div>"):
+        assert main_text(f"<html><body>{around.format(page)}</body></html>") == article
+
+
+def test_long_pages_are_taken_whole():
+    paragraphs = [f"{prose(i, 50)}." for i in range(3000)]
+    assert main_text("<nav>menu</nav><div>" + "".join(f"<p>{p}</p>" for p in paragraphs) + "</div>") == "\n".join(paragraphs)
+
+
 def test_blocks_of_page_builders_are_kept():
     block = "<div class='elementor-widget elementor-widget-text'><div class='elementor-widget-container'><p>{}</p></div></div>"
     assert main_text("<div>" + "".join(map(block.format, ("Title", FIRST, SECOND, THIRD))) + "</div>") == "\n".join(["Title", FIRST, SECOND, THIRD])

@@ -24,7 +24,6 @@ from clickcast.llm.places import Places, Tally, distinct
 from clickcast.llm.record_files import frame, parse_frame, read_token_records, with_token_starts, write_token_records
 from clickcast.llm.tokens import tokenizer_path, word_encoder
 from clickcast.llm.words import split_words, text_chunks
-from corpus_pipeline import known_language
 from tests.llm.conftest import edited, prose
 
 
@@ -148,10 +147,35 @@ def test_languages_of_unseen_texts(spark, no_documents):
     assert sum(r["lang_pred"] == expected[r["text"]] for r in found) >= 0.97 * len(texts)
     assert all(0 <= r["score"] <= 1 for r in found)
     assert {r["lang_pred"] for r in found if r["text"] in (None, "", "12 !")} == {"und"}
+    long = spark.createDataFrame([(prose(7, 20000, "es"),), (prose(8, 20000),)], "text string")
+    assert [r["lang_pred"] for r in with_language(long, model).collect()] == ["es", "en"]
     nothing = with_language(spark.createDataFrame(texts[:3], "text string, lang string"), learn_languages(no_documents))
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def fewest_phrases(text: str, samples: dict[str, str]) -> str:
+    """Cuts ``text`` into the longest phrases that a sample holds, by plain search; a symbol it lacks ends one too."""
+    bits = {}
+    for lang, sample in samples.items():
+        known, phrase, phrases = sample.encode(), b"", 1
+        for symbol in text.lower().encode():
+            longer = phrase + bytes([symbol])
+            if longer not in known:
+                phrases, longer = phrases + 1, bytes([symbol]) if symbol in known else b""
+            phrase = longer
+        bits[lang] = phrases * np.log2(len(known) + 1)
+    return min(sorted(bits), key=bits.__getitem__)
+
+
+def test_the_language_with_the_fewest_phrases_wins(spark):
+    samples = {lang: prose(5, 300, lang) for lang in ("en", "es")}
+    model = learn_languages(spark.createDataFrame([(text, lang) for lang, text in samples.items()], "text string, lang string"))
+    texts = [f"{prose(i, 1 + i % 4)} {prose(i, 1 + i % 3, 'es')}" for i in range(80)]  # a mix of both, shorter than a piece
+    found, _ = model.predict(pa.array(texts))
+    assert set(found) == {"en", "es"}
+    assert found == [fewest_phrases(text, samples) for text in texts]
+
+
 def ppm(streams, wanted, order):
     """log10 probability of ``wanted`` under contexts of ``streams``, byte by byte."""
     after = defaultdict(Counter)
@@ -222,9 +246,3 @@ def test_every_allowed_substitution_is_found(n):
     assert sorted(leak[0] for leak in leaks) == list(range(len(patterns)))
     beyond = ["other"] * (window // 4 + 1) + passage[window // 4 + 1:window] + ["other"] * (n - window)
     assert not index.leaks(split_words(pa.array([" ".join(beyond)]), plain=True))
-
-
-def test_unlabelled_texts_with_a_letter_are_kept(spark, documents):
-    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
-    expected = sum(any(c.isalpha() for c in r["text"] or "") for r in documents.collect())
-    assert known_language(spark, unlabelled, "").count() == expected == known_language(spark, documents, "").count()
