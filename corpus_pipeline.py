@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, a stage at a time.
 
-Every stage takes all documents that the one before it kept. The first four return them with their
-columns unchanged; the last returns where each document's tokens lie in the training sequences.
+Every stage takes all documents that the one before it kept. The first four return them with the same
+columns; the last returns where each document's tokens lie in the training sequences.
 """
 
 from __future__ import annotations
@@ -19,18 +19,25 @@ from clickcast.llm.tokens import tokenizer_path
 from clickcast.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+#: Languages to keep; None keeps all that the documents are labelled with.
+LANGUAGES: tuple[str, ...] | None = None
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no language: null texts and those without a letter.
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: tuple[str, ...] | None = LANGUAGES) -> DataFrame:
+    """Keep documents in one of ``languages``, judged by their text, and tell the language of unlabelled ones.
 
-    Without any labelled text there is no language to tell, and the letters alone decide.
+    Null texts and texts without a letter have no language and go. A null ``lang`` is filled with the
+    language found; given labels stay. Without any labelled text no language can be told: then all texts
+    with a letter stay as they are.
     """
     model = learn_languages(docs.select("text", "lang"))
     if not model.samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return with_language(rows, model).where(F.col("lang_pred") != UNKNOWN).select("document.*")
+    found = with_language(docs.select(F.struct("*").alias("document"), "text"), model).where(F.col("lang_pred") != UNKNOWN)
+    if languages is not None:
+        found = found.where(F.col("lang_pred").isin(*languages))
+    told = F.coalesce(F.col("document.lang"), F.col("lang_pred"))
+    return found.select(F.col("document").withField("lang", told).alias("document")).select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
