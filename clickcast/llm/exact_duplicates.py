@@ -4,10 +4,12 @@ Every text is normalised (white space removed) and reduced to its SHA-256 digest
 64-bit hash is its key. A directory maps key prefixes to buckets. It doubles while a bucket holds
 more distinct texts than its capacity, and only overfull buckets split. The index, one entry for
 each distinct text, is written in key ranges; entries whose keys collide are chained in one bucket
-and told apart by comparing all bytes of their digests. Documents then look their entry up.
+and told apart by comparing all bytes of their digests. Documents then look their entry up: the
+directory leads from the slot of their key to a bucket, and the bucket holds the entry.
 
 Copies are combined inside map tasks before anything is exchanged, so a text that fills a third of
-the table costs one row per task. Only DataFrame operations are used.
+the table costs one row per task; on the way back its entry goes to all tasks instead of its rows to
+one. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from clickcast.llm.tables import stored
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Distinct texts in a bucket before it splits.
 BUCKET_CAPACITY = 500_000
+#: A text with this share of all rows is frequent, so there are at most as many frequent texts as its inverse.
+FREQUENT_SHARE = 1e-4
 #: The directory never doubles beyond 2 to this power slots.
 MAX_DEPTH = 20
 
@@ -61,6 +65,15 @@ def bucket_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[
     return slots.select("slot", bucket.alias("bucket")), depth
 
 
+def look_up(routed: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row of ``routed`` (``bucket, key, digest``) with its entry in the ``index``."""
+    entry, total = ["bucket", "key", "digest"], index.agg(F.sum("group_size")).first()[0] or 0
+    frequent = F.col("group_size") >= FREQUENT_SHARE * total
+    at_hand = F.broadcast(index.where(frequent))
+    others = routed.join(at_hand.select(*entry), entry, "left_anti")
+    return routed.join(at_hand, entry).unionByName(others.join(index.where(~frequent), entry))
+
+
 def _grouped_rows(docs: DataFrame, capacity: int) -> DataFrame:
     """The result of :func:`exact_duplicates`, with the number of each input row as ``row``."""
     digest = F.unhex(F.sha2(without_white_space(F.col("text")), 256))
@@ -76,8 +89,8 @@ def _grouped_rows(docs: DataFrame, capacity: int) -> DataFrame:
     index = routed.groupBy("bucket", "key", "digest").agg(F.count("*").alias("group_size"), best.alias("best"))
     index = stored(index.select(
         "key", "digest", "group_size", (-F.col("best.id")).alias("keep_id"), (-F.col("best.row")).alias("keep_row"), "bucket",
-    ).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index").drop("bucket")
-    return entries.join(index, ["key", "digest"]).select(
+    ).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index")
+    return look_up(routed, index).select(
         "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 

@@ -34,6 +34,8 @@ from clickcast.session import work_folder
 
 INDEX_SCHEMA = "part int, file string, offset long, bytes long, doc_id long"
 RECORD_SCHEMA = "part int, file string, offset long, doc_id long, n_tokens long, ids binary"
+#: Schemes of the paths that Spark and ``pyarrow.fs`` both know, with the latter's name for them.
+STORES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
 _HEAD = struct.Struct("<II")
 _ROW = struct.Struct("<BBq")
 
@@ -60,11 +62,24 @@ def parse_frame(data: bytes) -> tuple[int | None, np.ndarray]:
     return doc_id if has_id else None, np.frombuffer(payload, f"<u{width}", offset=_ROW.size)
 
 
+def store_uri(path: str) -> str:
+    """``path``, a URI or an absolute path as Spark knows it, as a URI that ``pyarrow.fs`` opens.
+
+    ValueError for stores that tasks cannot write to, so that a job fails before its first task.
+    """
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return f"file://{path}"
+    if scheme not in STORES:
+        raise ValueError(f"binary files cannot be written to {scheme}: folders; use one of {', '.join(STORES)}")
+    return f"{STORES[scheme]}:{rest}"
+
+
 def store_of(path: str):
-    """The file system and the path in it that ``path``, a URI or an absolute path, names."""
+    """The file system and the path in it that ``path`` names."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    return fs.FileSystem.from_uri(store_uri(path))
 
 
 def write_token_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -74,6 +89,7 @@ def write_token_records(docs: DataFrame, tokenizer: str, end_id: int, folder: st
     texts count as empty and give a record with the end id alone. Repeated rows each get a record.
     """
     folder = folder or work_folder(docs.sparkSession, "token-records")
+    store_uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.record_files import store_of
+from clickcast.llm.record_files import store_of, store_uri
 from clickcast.llm.tables import stored
 from clickcast.llm.words import text_chunks
 from clickcast.session import work_folder
@@ -94,6 +94,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     ``page_id`` is the response and the others revisit it.
     """
     folder = folder or work_folder(pages.sparkSession, "archives")
+    store_uri(folder)
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.col("captured_at").cast("long"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm import near_duplicates as near
 from clickcast.llm.components import connected_components
-from clickcast.llm.exact_duplicates import bucket_directory, exact_duplicates, without_exact_duplicates
+from clickcast.llm.exact_duplicates import FREQUENT_SHARE, bucket_directory, exact_duplicates, look_up, without_exact_duplicates
 from clickcast.llm.near_duplicates import fast_similarity_sketch, near_duplicates, spanning_links, without_near_duplicates
 from clickcast.llm.sharding import shard_by_bytes, text_order_key
 from tests.llm.conftest import edited, prose
@@ -48,6 +48,14 @@ def test_buckets_split_until_none_is_overfull(spark):
     assert len(sizes) < 2 ** depth  # only overfull buckets were split
 
 
+def test_entries_are_found_in_their_bucket_only(spark):
+    index = spark.createDataFrame([(0, 5, "a", 90_000), (1, 9, "b", 2), (1, 9, "c", 1)], "bucket long, key long, digest string, group_size long")
+    assert 2 < FREQUENT_SHARE * 90_003  # one entry is frequent and two are not
+    rows = [(0, 5, "a"), (0, 5, "a"), (1, 9, "b"), (1, 9, "c"), (0, 9, "b"), (1, 5, "a")]  # the last two were led to wrong buckets
+    found = look_up(spark.createDataFrame(rows, "bucket long, key long, digest string"), index).collect()
+    assert Counter((r["bucket"], r["digest"], r["group_size"]) for r in found) == {(0, "a", 90_000): 2, (1, "b", 2): 1, (1, "c", 1): 1}
+
+
 @pytest.mark.parametrize("block", [near.BLOCK_SHINGLES, 900])
 def test_near_duplicates_match_brute_force(documents, monkeypatch, block):
     monkeypatch.setattr(near, "BLOCK_SHINGLES", block)

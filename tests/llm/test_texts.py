@@ -21,7 +21,7 @@ from clickcast.llm.language_id import learn_languages, suffix_automaton, with_la
 from clickcast.llm.packing import best_two_fit, pack_documents
 from clickcast.llm.partial_matching import score_texts
 from clickcast.llm.places import Places, Tally, distinct
-from clickcast.llm.record_files import frame, parse_frame, read_token_records, with_token_starts, write_token_records
+from clickcast.llm.record_files import frame, parse_frame, read_token_records, store_uri, with_token_starts, write_token_records
 from clickcast.llm.tokens import tokenizer_path, word_encoder
 from clickcast.llm.words import split_words, text_chunks
 from tests.llm.conftest import edited, prose
@@ -153,6 +153,14 @@ def test_languages_of_unseen_texts(spark, no_documents):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_binary_files_go_to_the_stores_that_spark_names(spark, documents):
+    names = {"/mnt/x": "file:///mnt/x", "file:/mnt/x": "file:/mnt/x", "s3a://bucket/x": "s3://bucket/x", "s3://bucket/x": "s3://bucket/x",
+             "hdfs://host:8020/x": "hdfs://host:8020/x", "/mnt/a:b": "file:///mnt/a:b"}
+    assert {path: store_uri(path) for path in names} == names
+    with pytest.raises(ValueError, match="dbfs"):  # at once, not in the first task
+        write_token_records(documents, "no tokenizer", 2, "dbfs:/x")
+
+
 def fewest_phrases(text: str, samples: dict[str, str]) -> str:
     """Cuts ``text`` into the longest phrases that a sample holds, by plain search; a symbol it lacks ends one too."""
     bits = {}
