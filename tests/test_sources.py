@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickcast.plans import landed, rules, scoring
 from clickcast.session import new_version, versions, work_folder
 from clickcast.sources.csv_export import export_csv, flatten_nested, latest_csv, read_csv_text, write_csv
-from clickcast.sources.json_lines import read_landed_files, split_lines
+from clickcast.sources.json_lines import numbered_lines, read_landed_files, split_lines, with_split
 from clickcast.sources.schema import REQUEST_FIELDS, MissingColumnError, project_training_columns
 from clickcast.sources.tables import read_table
 from tests.conftest import folder
@@ -110,13 +110,11 @@ def test_landed_files_read_back_as_numbered_lines(spark):
     lines = read_table(spark, folder("sf0.001"), "request_lines")
     (lines.repartition("source_file").sortWithinPartitions("source_file", "line_no")
         .select("source_file", "line").write.partitionBy("source_file").text(base))
-    files = spark.read.text(base, wholetext=True).select("value", "source_file")
-    from clickcast.sources.json_lines import numbered_lines
-
-    got = numbered_lines(files, "source_file", "value")
-    assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
+    numbered = lambda: numbered_lines(with_split(spark.read.option("lineSep", "\n").text(base)), F.col("source_file"))
+    assert numbered().exceptAll(lines).count() == 0 and lines.exceptAll(numbered()).count() == 0
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")  # several splits a file
     try:
+        assert numbered().exceptAll(lines).count() == 0 and lines.exceptAll(numbered()).count() == 0
         landed_lines = read_landed_files(spark, base)
         texts = landed_lines.select("line_no", "line")
         assert spark.read.option("recursiveFileLookup", "true").text(base).rdd.getNumPartitions() > 3
