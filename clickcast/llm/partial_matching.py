@@ -7,15 +7,13 @@ byte), leaving out the bytes that the longer context has already ruled out. Afte
 all bytes left are equally likely. The code length of a text is the sum over its bytes and its end.
 
 Word counts and trie are distributed tables that grow with the corpus. The trie is priced once,
-entry by entry, and its prices meet the texts in blocks of bounded size. Of the words, only a
-bounded number of the most frequent goes to all workers, which settles most words of a text on the
-spot; the others meet their counts in a join.
+entry by entry. Of the words and of the entries only a bounded number of the most frequent goes to all
+workers, which settles most of a text on the spot; the others meet their counts and prices in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,8 +31,8 @@ ORDER = 5
 END = "\n"
 #: The most frequent words that every worker gets, and their greatest length.
 FREQUENT_WORDS, FREQUENT_BYTES = 131_072, 64
-#: Trie entries that are priced together, and whose prices go to the workers together.
-PRICED_ENTRIES, BLOCK_ENTRIES = 500_000, 3_000_000
+#: Trie entries that are priced together, and the most whose prices every worker gets.
+PRICED_ENTRIES, FREQUENT_ENTRIES = 500_000, 2_000_000
 
 
 def context_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +142,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
 
 def trie_prices(entries: DataFrame) -> DataFrame:
-    """``window, price``: the log10 probability of each trie entry (``window, n``)."""
+    """``window, n, price``: the log10 probability of each trie entry (``window, n``)."""
     low_bytes = lambda n: F.col("window").bitwiseAND((1 << 8 * n) - 1)
     short = entries.where("n > 0").groupBy(low_bytes(3).alias("window")).agg(F.sum("n").alias("n"))
     table = short.toArrow()  # three bytes in a row: at most 2 ** 24, in text some ten thousand
@@ -155,35 +153,54 @@ def trie_prices(entries: DataFrame) -> DataFrame:
         keys, n = rows["window"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
         known = n > 0
         longest = [summed(keys[known] & np.uint64((1 << 8 * (o + 1)) - 1), n[known]) for o in range(3, ORDER + 1)]
-        return pd.DataFrame({"window": rows["window"], "price": byte_prices(keys, lowest + longest)})
+        return pd.DataFrame({"window": rows["window"], "n": n, "price": byte_prices(keys, lowest + longest)})
 
     # entries whose contexts end in the same three bytes stay together: at most 2 ** 24 of them
     parts = max(1, -(-entries.count() // PRICED_ENTRIES))
     part = F.pmod(F.xxhash64(F.shiftright("window", 8).bitwiseAND((1 << 24) - 1)), F.lit(parts))
-    return entries.groupBy(part.alias("part")).applyInPandas(price, "window long, price double")
+    return entries.groupBy(part.alias("part")).applyInPandas(price, "window long, n long, price double")
+
+
+def frequent_prices(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``prices`` (``window, n, price``) in two parts: at most FREQUENT_ENTRIES of the most frequent entries, and the others."""
+    level = F.floor(F.log2(F.col("n") + 1))
+    sizes = dict(prices.groupBy(level.alias("level")).count().collect())  # a row for each power of two
+    least, size = 64, 0
+    while least > 0 and size + sizes.get(least - 1, 0) <= FREQUENT_ENTRIES:
+        least, size = least - 1, size + sizes.get(least - 1, 0)
+    return prices.where(level >= least), prices.where(level < least)
 
 
 def ppm_scores(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """``row, score``: the log10 probability of each text of ``docs`` (``row, text``) under the trie."""
-    prices = stored(trie_prices(entries), "trie-prices")
-    blocks = max(1, -(-prices.count() // BLOCK_ENTRIES))
-
-    def against(block: int) -> DataFrame:
-        table = prices.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).toArrow()
-        known = Places(table["window"].to_numpy().astype(np.uint64))
-        # the place -1 of windows in other blocks reads the 0 at the end
-        shared = docs.sparkSession.sparkContext.broadcast((known, np.append(table["price"].to_numpy(), 0.0)))
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, price = shared.value
-            for chunk in text_chunks(batches):
-                windows, bounds = context_windows(split_words(chunk.column("text")))
-                score = np.add.reduceat(price[known.find(windows)], bounds[:-1])
-                yield pa.RecordBatch.from_arrays([chunk.column("row"), pa.array(score)], names=["row", "score"])
-
-        return docs.select("row", "text").mapInArrow(scan, "row long, score double")
-
-    return reduce(DataFrame.union, map(against, range(blocks)))
+    """``row, score`` of each text of ``docs`` (``row, text``), in parts that add up by ``row`` to the
+    log10 probability of the text under the trie."""
+    frequent, others = frequent_prices(stored(trie_prices(entries), "trie-prices"))
+    table = frequent.select("window", "price").toArrow()
+    known = Places(table["window"].to_numpy().astype(np.uint64))
+    # the place -1 of other windows reads the 0 at the end
+    shared = docs.sparkSession.sparkContext.broadcast((known, np.append(table["price"].to_numpy(), 0.0)))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, price = shared.value
+        for chunk in text_chunks(batches):
+            windows, bounds = context_windows(split_words(chunk.column("text")))
+            at = known.find(windows)
+            score, rows = np.add.reduceat(price[at], bounds[:-1]), chunk.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column("row"), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.array(score)], names=columns)
+            rare = np.flatnonzero(at < 0)
+            text, window = np.searchsorted(bounds, rare, side="right") - 1, windows[rare]
+            order = np.lexsort((window, text))
+            text, window = text[order], window[order]
+            first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.concatenate([[True], window[1:] != window[:-1]])[:len(window)])
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column("row").take(pa.array(text[first])), pa.array(window[first].astype(np.int64)),
+                 pa.array(np.diff(np.append(first, len(text)))), pa.nulls(len(first), pa.float64())], names=columns)
+
+    columns = ["row", "window", "times", "score"]
+    parts = stored(docs.select("row", "text").mapInArrow(scan, "row long, window long, times long, score double"), "byte-scores")
+    rare = parts.where("window is not null").join(others, "window").select("row", (F.col("times") * F.col("price")).alias("score"))
+    return parts.where("window is null").select("row", "score").union(rare)
 
 
 def word_scores(docs: DataFrame, words: DataFrame) -> DataFrame:

@@ -210,7 +210,7 @@ def ppm(streams, wanted, order):
 
 def test_scores_match_brute_force(documents, no_documents, monkeypatch):
     monkeypatch.setattr(partial_matching, "FREQUENT_WORDS", 20)  # most words take the join
-    monkeypatch.setattr(partial_matching, "BLOCK_ENTRIES", 3000)
+    monkeypatch.setattr(partial_matching, "FREQUENT_ENTRIES", 3000)  # and so do rare entries
     monkeypatch.setattr(partial_matching, "PRICED_ENTRIES", 2000)
     docs = documents.where("doc_id != 1 and (text is null or length(text) < 4000)").select(
         "doc_id", "text", (F.col("doc_id") % 4 == 1).alias("held_out"))
