@@ -48,6 +48,29 @@ def recent_activity(requests: DataFrame, hours: int = 24) -> DataFrame:
     return known.unionByName(unknown)
 
 
+def with_session_place(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Add ``session`` (from 1, by user) and ``place`` in it (from 1) to requests as of :func:`logged_requests`.
+
+    A session ends when its user makes no request for more than ``gap_minutes``. Requests at the same time
+    are in order of their ids. Requests without a user are left out.
+    """
+    # A request starts a session if as many requests came before it as before the gap.
+    event, marker = F.lit(1), F.lit(0)
+    point = lambda time, kind, n: F.struct(F.struct(time.alias("at"), kind.alias("kind"), "impression_id").alias("at"), kind.alias("kind"),
+                                           F.lit(n).alias("n"))
+    begin = F.col("time") - F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    points = requests.where(F.col("user").isNotNull()).withColumn(
+        "_point", F.explode(F.array(point(F.col("time"), event, 1.0), point(begin, marker, 0.0)))).select("*", "_point.*").drop("_point")
+    before = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("n_before")))
+    known = sums_before(points, "user", "at", {"n_before": "n"}).groupBy(*requests.columns).agg(
+        before(1).alias("_before"), (before(1) == before(0)).cast("double").alias("_starts"))
+    numbered = sums_before(known.withColumn("_order", F.struct("time", "impression_id")), "user", "_order", {"_sessions": "_starts"})
+    numbered = numbered.withColumn("session", (F.col("_sessions") + F.col("_starts")).cast("bigint"))
+    first = numbered.where("_starts = 1").select("user", "session", F.col("_before").alias("_first"))
+    return numbered.join(first, ["user", "session"]).select(
+        *requests.columns, "session", (F.col("_before") - F.col("_first") + 1).cast("bigint").alias("place"))
+
+
 def label_from_notices(requests: DataFrame, notices: DataFrame, max_wait_seconds: int = 1800) -> DataFrame:
     """Add ``clicked`` to every row of ``requests`` (``user``, ``received_at``): does a click notice belong to it?
 

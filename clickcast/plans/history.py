@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickcast.operators.history import logged_requests, recent_activity
+from clickcast.operators.history import logged_requests, recent_activity, with_session_place
 from clickcast.operators.rates import cross_fitted_rates
 from clickcast.plans import reference_sql as R
 from clickcast.sources.tables import AD_REQUESTS, SCORE_REQUESTS, read_table
@@ -29,6 +30,29 @@ DEVICE_HISTORY_SQL = """
     WINDOW day AS (PARTITION BY "user" ORDER BY time RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
 
 
+def ctr_by_session_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rate by how many requests a device had made in the same session: do people tire of ads within one?
+
+    Over labelled requests, each counted once; a session ends after 30 minutes without a request.
+    """
+    log = read_table(spark, folder, AD_REQUESTS).where(F.col("label").isNotNull())
+    placed = with_session_place(logged_requests(log), gap_minutes=30)
+    return placed.groupBy("place").agg(F.count("*").alias("requests"), F.count_if("clicked").alias("clicks")).withColumn(
+        "ctr", F.col("clicks") / F.col("requests"))
+
+
+CTR_BY_SESSION_PLACE_SQL = """
+    WITH log AS (SELECT *, min(received_at) OVER (PARTITION BY "user", impression_id) AS time
+                 FROM ad_requests WHERE label IS NOT NULL AND "user" IS NOT NULL),
+    requests AS (SELECT "user", impression_id, time, bool_or(label AND received_at = time) AS clicked FROM log GROUP BY ALL),
+    gaps AS (SELECT *, coalesce(time - lag(time) OVER device > INTERVAL 30 MINUTES, true) AS starts
+             FROM requests WINDOW device AS (PARTITION BY "user" ORDER BY time, impression_id)),
+    sessions AS (SELECT *, sum(starts::INT) OVER (PARTITION BY "user" ORDER BY time, impression_id) AS session FROM gaps),
+    placed AS (SELECT clicked, row_number() OVER (PARTITION BY "user", session ORDER BY time, impression_id) AS place FROM sessions)
+    SELECT place, count(*) AS requests, count(*) FILTER (WHERE clicked) AS clicks, count(*) FILTER (WHERE clicked) / count(*) AS ctr
+    FROM placed GROUP BY place"""
+
+
 def click_rate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled or unlabelled request with the click rates of its nine values, free of its own outcome."""
     return cross_fitted_rates(read_table(spark, folder, AD_REQUESTS))

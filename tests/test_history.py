@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.operators.combinations import combination_ctr
-from clickcast.operators.history import label_from_notices, logged_requests, recent_activity
+from clickcast.operators.history import label_from_notices, logged_requests, recent_activity, with_session_place
 from clickcast.operators.rates import cross_fitted_rates
 from clickcast.plans import serving
 from clickcast.sources.schema import FEATURE_FIELDS
@@ -31,6 +31,14 @@ def test_activity_counts_a_full_day_but_not_the_same_moment(spark):
         ("U", 1, at(3), 0, 0)])
 
 
+def test_sessions_end_after_a_gap(spark):
+    minutes = [0, 30, 30, 61, 200, 229, 260]  # the second gap is longer than half an hour, and so are the fourth and the last
+    rows = [("u", i, START + timedelta(minutes=m), False) for i, m in enumerate(minutes)] + [("v", 9, START, True), (None, 1, START, True)]
+    found = with_session_place(logged_requests(spark.createDataFrame(rows, LOG))).collect()
+    assert {(r.user, r.impression_id): (r.session, r.place) for r in found} == {
+        ("u", 0): (1, 1), ("u", 1): (1, 2), ("u", 2): (1, 3), ("u", 3): (2, 1), ("u", 4): (3, 1), ("u", 5): (3, 2), ("u", 6): (4, 1), ("v", 9): (1, 1)}
+
+
 def test_a_busy_device_is_counted_in_parts(spark):
     rng = random.Random(3)
     rows = [("busy" if i % 3 else f"u{i % 50}", i, START + timedelta(minutes=rng.randrange(6000)), rng.random() < 0.3) for i in range(3000)]
