@@ -72,18 +72,19 @@ def byte_splitters(rows: DataFrame, shards: int, tolerance: float = 0.001) -> li
 
 def shard_by_bytes(rows: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``, equal sums of ``size``) and ``slot`` (gapless from 0 in a
-    shard) to ``rows``, which need a 64-bit ``key`` and a ``size``; all their columns are kept.
+    shard) to ``rows``, which need a 64-bit ``key`` and a ``size``; all their other columns are kept,
+    whatever their names, but for earlier ones called ``shard`` or ``slot``.
 
     Rows of equal ``key`` share a shard. An empty table gives no rows.
     """
-    rows = stored(rows, "rows-to-shard")
+    rows = stored(rows.drop("shard", "slot"), "rows-to-shard")
     splitters = byte_splitters(rows, shards, tolerance)
     shard = sum((F.col("key") >= F.lit(s)).cast("int") for s in splitters) if splitters else F.lit(0)
     parts = max(1, ceil(rows.count() / shards / NUMBERED_TOGETHER))
-    placed = rows.withColumns({"shard": shard, "part": F.pmod(F.xxhash64("key"), F.lit(parts))})
+    placed = rows.select(F.struct("*").alias("row"), "key", shard.alias("shard"), F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = placed.groupBy("shard", "part").count().select(
         "shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key")) - 1
     return (placed.withColumn("place", place).join(F.broadcast(bases), ["shard", "part"])
-            .withColumn("slot", F.col("base") + F.col("place")).drop("part", "place", "base"))
+            .select("row.*", "shard", (F.col("base") + F.col("place")).alias("slot")))

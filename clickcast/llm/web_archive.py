@@ -91,7 +91,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     files; returns ``file, records``. Null html counts as an empty payload.
 
     Of records with equal payloads of at least LEAST_SHARED_BYTES the one with the smallest
-    ``page_id`` is the response and the others revisit it.
+    ``page_id`` is the response and the others revisit it. Rows that repeat that id are all responses.
     """
     folder = folder or work_folder(pages.sparkSession, "archives")
     store_uri(folder)

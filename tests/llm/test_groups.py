@@ -15,7 +15,7 @@ from clickcast.llm import near_duplicates as near
 from clickcast.llm.components import connected_components
 from clickcast.llm.exact_duplicates import FREQUENT_SHARE, bucket_directory, exact_duplicates, look_up, without_exact_duplicates
 from clickcast.llm.near_duplicates import fast_similarity_sketch, near_duplicates, spanning_links, without_near_duplicates
-from clickcast.llm.sharding import shard_by_bytes, text_order_key
+from clickcast.llm.sharding import byte_splitters, shard_by_bytes, text_order_key
 from tests.llm.conftest import edited, prose
 
 
@@ -145,6 +145,29 @@ def test_shards_have_equal_bytes_and_gapless_slots(documents, shards):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(r["size"] for r in placed)
 
 
+@pytest.mark.parametrize("shards", [2, 5, 8])
+def test_boundaries_are_as_close_to_equal_bytes_as_exact_sums_allow(spark, shards):
+    rng = random.Random(shards)
+    rows = [(rng.randrange(-(1 << 63), 1 << 63) if i % 3 else 77, rng.choice((1, 5, 40, 900))) for i in range(3000)]  # a third has one key
+    ordered, below, sums = sorted(rows), 0, {}
+    for key, size in ordered:
+        sums.setdefault(key, below)
+        below += size
+    for j, splitter in enumerate(byte_splitters(spark.createDataFrame(rows, "key long, size long"), shards), 1):
+        target = below * j / shards
+        closest = min(abs(before - target) for before in (*sums.values(), below))
+        found = sum(size for key, size in rows if key < splitter)
+        assert abs(found - target) <= max(closest, 0.001 * below / shards)
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    names = ("part", "place", "base", "row", "count", "shard")
+    rows = spark.range(50).select(F.xxhash64("id").alias("key"), F.lit(3).alias("size"), *[F.col("id").alias(name) for name in names])
+    placed = shard_by_bytes(rows, 4)
+    assert placed.columns == ["key", "size", *names[:-1], "shard", "slot"]
+    assert all(r["part"] == r["place"] == r["base"] == r["row"] and r["shard"] < 4 for r in placed.collect())
+
+
 def test_one_text_for_all_rows_is_spread_over_shards(spark):
     rows = spark.range(4000).select("id", F.lit(10).alias("size"), text_order_key(F.lit("same"), F.col("id")).alias("key"))
     counts = [r["count"] for r in shard_by_bytes(rows, 8).groupBy("shard").count().collect()]
