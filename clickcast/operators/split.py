@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 TRAIN, VALIDATION = "train", "validation"
 
 
-def split_bucket(key: Column | str, seed: int = 42) -> Column:
-    """The 0..99 bucket of a key: MD5 of '<seed>:<key>', first 8 hex digits, mod 100."""
+def split_bucket(key: Column | str, seed: int = 42, buckets: int = 100) -> Column:
+    """The bucket (0 to 99 by default) of a key: MD5 of '<seed>:<key>', first 8 hex digits, mod ``buckets``."""
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
 
 
 def holdout_side(key: Column | str, train_percent: int = 80, seed: int = 42) -> Column:

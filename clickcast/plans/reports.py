@@ -11,6 +11,7 @@ from clickcast.operators.combinations import combination_ctr
 from clickcast.operators.dedupe import first_arrivals
 from clickcast.operators.encoding import Encoder
 from clickcast.operators.evaluation import binned_field_auc, field_auc as exact_field_auc
+from clickcast.operators.resampling import BLOCKS, POISSON_SHARES, RESAMPLES, ctr_intervals
 from clickcast.plans import reference_sql as R
 from clickcast.plans.rules import DEDUPE_REQUESTS_SQL
 from clickcast.sources.tables import AD_REQUESTS, SCORE_REQUESTS, read_table
@@ -223,3 +224,31 @@ def _combination_sql(min_share: float = 0.01) -> str:
 
 
 CTR_BY_COMBINATION_SQL = _combination_sql()
+
+
+def ctr_with_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rate of each publisher with a 95 % interval, to tell good publishers from lucky ones."""
+    return ctr_intervals(_ads(spark, folder), "publisher")
+
+
+def _interval_sql(least_clicks: int = 5) -> str:
+    bucket = lambda key, buckets: f"CAST('0x' || left(md5('42:' || {key}), 8) AS BIGINT) % {buckets}"
+    draw = " + ".join(f"(u >= {share!r})::INT" for share in POISSON_SHARES)
+    return f"""
+    WITH cells AS (
+      SELECT publisher, {bucket("""coalesce('u' || "user", 'r' || impression_id)""", BLOCKS)} AS block,
+             count(*) AS n, count(*) FILTER (WHERE label) AS c
+      FROM ad_requests WHERE label IS NOT NULL GROUP BY ALL),
+    chances AS (SELECT block, resample, ({bucket("block || ':' || resample", 1_000_000)}) / 1000000 AS u
+                FROM range({BLOCKS}) b(block), range(1, {RESAMPLES + 1}) r(resample)),
+    draws AS (SELECT block, resample, {draw} AS times FROM chances),
+    rates AS (SELECT publisher, resample, sum(c * times) / sum(n * times) AS rate
+              FROM cells JOIN draws USING (block) WHERE times > 0 GROUP BY ALL),
+    bounds AS (SELECT publisher, quantile_cont(rate, 0.025) AS low, quantile_cont(rate, 0.975) AS high FROM rates GROUP BY ALL),
+    totals AS (SELECT publisher, sum(n) AS labelled, sum(c) AS clicks FROM cells GROUP BY ALL)
+    SELECT t.publisher, labelled, clicks, clicks / labelled AS ctr,
+           CASE WHEN clicks >= {least_clicks} THEN low END AS low, CASE WHEN clicks >= {least_clicks} THEN high END AS high
+    FROM totals t LEFT JOIN bounds b ON t.publisher IS NOT DISTINCT FROM b.publisher"""
+
+
+CTR_WITH_INTERVALS_SQL = _interval_sql()

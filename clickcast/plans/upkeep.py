@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickcast.functions import rules
 from clickcast.operators.encoding import Encoder, index_column, slot_vector
 from clickcast.operators.evaluation import probability_auc
+from clickcast.operators.score_drift import daily_sketches, probability_shift
 from clickcast.operators.split import TRAIN, VALIDATION, holdout_side
 from clickcast.operators.weights import class_counts, with_class_weights
 from clickcast.plans.model import (
@@ -173,3 +174,16 @@ def retrain_and_promote(spark: SparkSession, folder: str, path: str | None = Non
     return spark.createDataFrame(
         [(name, rows[name], n, aucs[name], name == in_place) for name in models],
         "model string, training_rows bigint, validation_rows bigint, auc double, saved boolean")
+
+
+def probability_shift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's click probabilities have moved from those of held-out requests of the training log.
+
+    The model is trained on one side of the log and the other gives the reference, so a shift comes from new
+    requests, not from rows the model has seen. No outcome is needed, which arrives late.
+    """
+    log = _labelled(spark, folder).withColumn("_side", holdout_side("impression_id"))
+    bundle = quick_bundle(log.where(F.col("_side") == TRAIN))
+    held_out = bundle.with_probability(log.where(F.col("_side") == VALIDATION)).select("probability")
+    scored = bundle.with_probability(read_table(spark, folder, SCORE_REQUESTS))
+    return probability_shift(daily_sketches(scored, rules.event_day("timestamp")), held_out)
