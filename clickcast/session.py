@@ -44,6 +44,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a pattern with ``*``, asked for at once."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or ()]
+
+
 def versions(spark: SparkSession, base: str, marker: str) -> list[str]:
     """The finished versions under ``base``, oldest first: those that have the file ``marker``."""
     names = sorted(name for name in child_names(spark, base) if name.startswith("version="))
