@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators.split import split_bucket
+from clickcast.session import checkpoint_root
 
 BLOCKS, RESAMPLES = 1000, 200
 #: A draw is the number of these shares (chance of 0, of at most 1, ...) that a uniform number reaches.
@@ -39,9 +40,10 @@ def ctr_intervals(log: DataFrame, group: str, least_clicks: int = 5, percent: fl
     Over the rows of ``log`` with a label; null is a value like others. Groups with fewer than ``least_clicks``
     clicks have no interval: resampling cannot tell how rare a click is that hardly occurred.
     """
+    checkpoint_root(log.sparkSession)
     cells = log.where(F.col("label").isNotNull()).groupBy(
         F.col(f"`{group}`").alias("_group"), device_block(F.col("user"), F.col("impression_id")).alias("block")
-    ).agg(F.count("*").alias("n"), F.count_if("label").alias("c"))
+    ).agg(F.count("*").alias("n"), F.count_if("label").alias("c")).checkpoint()
     totals = cells.groupBy("_group").agg(F.sum("n").alias("labelled"), F.sum("c").alias("clicks"))
     enough = totals.where(F.col("clicks") >= least_clicks).select(F.col("_group").alias("_enough"))
     drawn = cells.join(enough, F.col("_group").eqNullSafe(F.col("_enough")), "left_semi").join(
