@@ -5,6 +5,7 @@ predicts the week to come, what each feature is worth, and whether a retrained m
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions import rules
-from clickcast.operators.encoding import Encoder, index_column, slot_vector
+from clickcast.operators.encoding import Encoder
 from clickcast.operators.evaluation import probability_auc
 from clickcast.operators.score_drift import daily_sketches, probability_shift
+from clickcast.operators.screening import PLACE, Places
 from clickcast.operators.split import TRAIN, VALIDATION, holdout_side
 from clickcast.operators.weights import class_counts, with_class_weights
 from clickcast.plans.model import (
-    LABEL_VALUE, PARTS, PROBABILITY, WEIGHT, ClickBundle, latest_run, logistic_regression, quick_bundle,
-    require_both_classes,
+    LABEL_VALUE, PARTS, PROBABILITY, WEIGHT, ClickBundle, l1_penalty, latest_run, logistic_regression,
+    quick_bundle, require_both_classes, total_weight,
 )
 from clickcast.session import work_folder
 from clickcast.sources.schema import FEATURE_FIELDS, REQUEST_FIELDS
@@ -101,29 +103,29 @@ def feature_ablation(spark: SparkSession, folder: str, parallelism: int = 4) ->
     """ROC AUC on the hold-out of a model with all features, and of one without each of them.
 
     Requests are cleaned and looked up once; every model takes its vectors
-    from the same table of indexes.
+    from the same table of places, without values that the penalty holds at zero.
     """
     log = _labelled(spark, folder).withColumn("_side", holdout_side("impression_id"))
     train = log.where(F.col("_side") == TRAIN)
     counts = class_counts(train).first().asDict()
     require_both_classes(counts)
-    encoder = Encoder.fit(train)
+    encoder = Encoder.fit(train, label="label")
+    places = Places.under_penalty(encoder, l1_penalty(), counts["ratio"], total_weight(counts, counts["ratio"]))
     weighted = with_class_weights(
         log.withColumn(LABEL_VALUE, rules.label_to_double("label")), LABEL_VALUE, WEIGHT, counts["ratio"])
     base = work_folder(spark, "ablation")
-    encoder.index(weighted).select("_side", "label", LABEL_VALUE, WEIGHT, *map(index_column, FEATURE_FIELDS)).write.parquet(
-        f"{base}/indexes")
-    indexes = spark.read.parquet(f"{base}/indexes")
+    columns = ("label", LABEL_VALUE, WEIGHT, *[PLACE + f for f in FEATURE_FIELDS])
+    for side, found in ((TRAIN, places), (VALIDATION, replace(places, every_value=False))):
+        found.look_up(weighted.where(F.col("_side") == side)).select(*columns).write.parquet(f"{base}/places/side={side}")
+    placed = spark.read.parquet(f"{base}/places")
 
     def fit_without(left_out: str) -> tuple[str, int]:
-        used = tuple(f for f in FEATURE_FIELDS if f != left_out)
-        part = Encoder.from_vocabulary(encoder.vocabulary, used)
-        rows = indexes.withColumn("features", slot_vector(part.slots_column(), part.width))
-        model = logistic_regression().fit(rows.where(F.col("_side") == TRAIN))
-        scored = model.transform(rows.where(F.col("_side") == VALIDATION))
+        rows = places.vectors(placed, f"{base}/vectors/{left_out}", None if left_out == NO_FEATURE else left_out)
+        model = logistic_regression().fit(rows.where(F.col("side") == TRAIN))
+        scored = model.transform(rows.where(F.col("side") == VALIDATION))
         scored.select("label", vector_to_array("probability")[1].alias("probability")).write.parquet(
             f"{base}/scores/left_out={left_out}")
-        return left_out, part.width
+        return left_out, encoder.width - (0 if left_out == NO_FEATURE else int(encoder.layout_of(left_out)["width"]))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         widths = list(pool.map(fit_without, (NO_FEATURE, *FEATURE_FIELDS)))
