@@ -53,11 +53,20 @@ class HashedModel:
         return slots, signs, 1 / (1 + np.exp(-(self.weights[slots] * signs).sum(axis=1)))
 
 
-def hashed_rows(log: DataFrame, features=FEATURE_FIELDS) -> DataFrame:
-    """``places`` (twice the slot, plus 1 for a negative sign) and ``label`` of each row; null is a value like others."""
+def hashed_rows(log: DataFrame, features=FEATURE_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``places`` (twice the slot, plus 1 for a negative sign) and ``label`` of each row; null is a value like others.
+
+    ``keep`` names other columns to carry along.
+    """
     hashes = [F.xxhash64(F.lit(f), cleaned_feature(f)) for f in features]
-    places = [F.pmod(h, F.lit(2 * WIDTH)) for h in hashes]
-    return log.select(F.array(*places, F.lit(2 * WIDTH).cast("long")).alias("places"), F.col("label").cast("double").alias("label"))
+    places = [F.pmod(h, F.lit(2 * WIDTH)).cast("int") for h in hashes]
+    return log.select(F.array(*places, F.lit(2 * WIDTH)).alias("places"), F.col("label").cast("double").alias("label"), *keep)
+
+
+def rows_by_day(log: DataFrame, day: str, path: str) -> DataFrame:
+    """Hashed rows with their ``day``, stored under ``path`` by it: the log is read once, and each day's rows alone."""
+    hashed_rows(log, keep=(day,)).write.partitionBy(day).parquet(path)
+    return log.sparkSession.read.schema(f"places array<int>, label double, {day} date").parquet(path)
 
 
 def predict_rows(rows: DataFrame, model: HashedModel) -> DataFrame:
@@ -135,11 +144,10 @@ def learn_daily(spark: SparkSession, folder: str, path: str | None = None) -> Da
     arrival_day = rules.event_day(F.unix_seconds("received_at"))
     log = read_table(spark, folder, AD_REQUESTS).where(F.col("label").isNotNull()).withColumn("_day", arrival_day)
     model, reports = load_days(spark, path)
-    learned = {report["day"] for report in reports}
-    for (day,) in log.select("_day").distinct().orderBy("_day").collect():
-        if str(day) in learned:
-            continue
-        rows = hashed_rows(log.where(F.col("_day") == F.lit(day))).persist()
+    learned = [date.fromisoformat(report["day"]) for report in reports]
+    new = rows_by_day(log.where(~F.col("_day").isin(learned)) if learned else log, "_day", work_folder(spark, "daily-rows"))
+    for (day,) in new.select("_day").distinct().orderBy("_day").collect():
+        rows = new.where(F.col("_day") == F.lit(day)).drop("_day").persist()
         try:
             count, clicks = rows.agg(F.count("*"), F.sum("label").cast("long")).first()
             auc = None

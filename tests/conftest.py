@@ -43,6 +43,18 @@ def spark():
     session.stop()
 
 
+def counting_reads(df):
+    """``df``, and an accumulator of the rows that jobs have read from it."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
 def _norm(value, digits):
     if value is None:
         return None

@@ -12,7 +12,7 @@ from clickcast.plans import online
 from clickcast.session import new_version, versions, work_folder
 from clickcast.sources.schema import FEATURE_FIELDS
 from clickcast.sources.tables import read_table
-from tests.conftest import folder
+from tests.conftest import counting_reads, folder
 
 
 def made_up_log(spark, days, path):
@@ -43,6 +43,14 @@ def test_days_are_learned_once_and_in_order(spark, tmp_path):
     assert all(r.auc > 0.6 for r in resumed)
 
 
+def test_the_log_is_read_once_however_many_days_it_has(spark, tmp_path, monkeypatch):
+    made_up_log(spark, range(4), tmp_path)
+    log, seen = counting_reads(read_table(spark, str(tmp_path), "ad_requests"))
+    monkeypatch.setattr(online, "read_table", lambda *_: log)
+    assert [r.rows for r in online.learn_daily(spark, str(tmp_path)).collect()] == [600] * 3
+    assert seen.value == 4 * 600
+
+
 def test_learning_comes_close_to_the_best_fit_of_a_day(spark, tmp_path):
     made_up_log(spark, [0], tmp_path)
     rows = online.hashed_rows(read_table(spark, str(tmp_path), "ad_requests")).persist()
