@@ -56,3 +56,13 @@ def test_a_search_without_all_values_on_the_driver_scores_candidates_alike(train
             "value AS user", *[f"'a' AS {f}" for f in ("network", "appOrSite", "os", "interests", "type")], "'p1' AS publisher",
             "'1770000000' AS timestamp", "array('320', '50') AS size"), "theirs"), "ours")
     assert both.where("abs(ours - theirs) > 0.005").count() == 0 < both.count()
+
+
+def test_finding_all_places_sends_no_table_as_wide_as_the_vocabularies(train):
+    requests = train.encoder.vocabulary.where("feature = 'user'").selectExpr(
+        "value AS user", *[f"'a' AS {f}" for f in ("network", "appOrSite", "os", "interests", "type", "publisher")],
+        "'1770000000' AS timestamp", "array('320', '50') AS size")
+    found = train.places.look_up(requests)
+    sent = found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    assert "place#" not in sent
+    assert found.select("_place_user").distinct().count() == train.encoder.layout_of("user")["k"]
