@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.operators import wide_ridge
 from clickcast.operators.wide_ridge import WideRows
 from clickcast.plans.model import LABEL_VALUE, WEIGHT, fit_bundle, training_set
 from clickcast.plans.tuning import tune_random_split
@@ -58,6 +59,25 @@ def test_a_search_without_all_values_on_the_driver_scores_candidates_alike(train
     assert both.where("abs(ours - theirs) > 0.005").count() == 0 < both.count()
 
 
+def test_ridge_candidates_share_the_steps_that_they_have_in_common(train, monkeypatch):
+    """Each has the coefficients of a fit of its own, but the rows are gone over once for all of them."""
+    rows = WideRows.of(train.slots().withColumn("held", F.lit(False)), train.encoder, LABEL_VALUE, WEIGHT, frequent=10)
+    totals = rows.totals(True)
+    together = rows.fits(totals, 0.2, True, {1, 3, 100}, every_row=True)
+    for limit, model in together.items():
+        alone = rows.fit(totals, 0.2, True, limit, every_row=True)
+        assert model.intercept == pytest.approx(alone.intercept) and model.shared == pytest.approx(alone.shared)
+    assert abs(together[1].shared - together[100].shared).max() > 1e-3
+    rows.blocks.unpersist()
+    limits, minimise = [], wide_ridge.minimise
+    monkeypatch.setattr(wide_ridge, "minimise", lambda loss, x, steps, tol: limits.append(steps) or minimise(loss, x, steps, tol))
+    grid = {"aggregationDepth": [2, 5], "elasticNetParam": [0.0], "maxIter": [1, 3], "regParam": [0.2]}
+    found = tune_random_split(train, grid, driver_limit=100).tuning.collect()
+    assert [(r.aggregation_depth, r.max_iter) for r in found] == [(2, 1), (2, 3), (5, 1), (5, 3)]
+    assert [r.validation_auc for r in found[:2]] == [r.validation_auc for r in found[2:]]
+    assert limits[0] == {1, 3} and len(limits) == 2  # the second fits the best one on all rows
+
+
 def test_finding_all_places_sends_no_table_as_wide_as_the_vocabularies(train):
     requests = train.encoder.vocabulary.where("feature = 'user'").selectExpr(
         "value AS user", *[f"'a' AS {f}" for f in ("network", "appOrSite", "os", "interests", "type", "publisher")],
